@@ -98,35 +98,41 @@ def to_fact_rows(keyed: DataFrame, loaded_at: dt.datetime) -> DataFrame:
 
 
 def batch_problems(keyed: DataFrame, facts: DataFrame) -> dict[str, int]:
-    """Count rule violations of a keyed batch against the stored facts, in one pass each.
+    """Count rule violations of a keyed batch against the stored facts, in two actions.
 
     * ``misfit``: a price or measure that is infinite, NaN or too large for DECIMAL(10,2);
     * ``duplicate_key``: rows sharing (date_id, company_id) within the batch;
+    * ``bad_company_id``: company ids outside the range the row id encodes;
     * ``stored_key``: batch keys already held by a stored fact;
-    * ``price_id_taken``: generated row ids already used by a stored fact;
-    * ``bad_company_id``: company ids outside the range the row id encodes.
+    * ``price_id_taken``: generated row ids already used by a stored fact.
 
-    The stored facts are read only within the batch's day range.
+    The stored facts are read only within the batch's day range (a pushed-down filter).
     """
+    all_fit = functools.reduce(lambda a, b: a & b, [fits_money(c) for c in MONEY_INPUTS])
     stats = keyed.agg(
-        F.count_if(~functools.reduce(lambda a, b: a & b, [fits_money(c) for c in MONEY_INPUTS])).alias("misfit"),
+        F.count_if(~all_fit).alias("misfit"),
         (F.count(F.lit(1)) - F.count_distinct("date_id", "company_id")).alias("duplicate_key"),
         F.count_if((F.col("company_id") < 0) | (F.col("company_id") >= PRICE_ID_SHIFT)).alias("bad_company_id"),
         F.min("date_id").alias("lo"),
         F.max("date_id").alias("hi"),
     ).first()
     out = {k: int(stats[k] or 0) for k in ("misfit", "duplicate_key", "bad_company_id")}
+    out["stored_key"] = out["price_id_taken"] = 0
     if stats["lo"] is None:
-        return {**out, "stored_key": 0, "price_id_taken": 0}
+        return out
     lo, hi = int(stats["lo"]), int(stats["hi"])
+    keys = keyed.select("date_id", "company_id", price_id("date_id", "company_id").alias("price_id"))
     nearby = facts.where(F.col("date_id").between(lo, hi)).select("date_id", "company_id")
-    keys = keyed.select("date_id", "company_id").distinct()
-    out["stored_key"] = keys.join(nearby, ["date_id", "company_id"], "left_semi").count()
-    ids = keyed.select(price_id("date_id", "company_id").alias("price_id"))
     taken = facts.where(
         F.col("price_id").between(lo * PRICE_ID_SHIFT, hi * PRICE_ID_SHIFT + PRICE_ID_SHIFT - 1)
     ).select("price_id")
-    out["price_id_taken"] = ids.join(taken, "price_id", "left_semi").count()
+    clashes = (
+        keys.join(nearby, ["date_id", "company_id"], "left_semi").select(F.lit("stored_key").alias("k"))
+        .unionByName(keys.join(taken, "price_id", "left_semi").select(F.lit("price_id_taken").alias("k")))
+        .groupBy("k").count().collect()
+    )
+    for row in clashes:
+        out[row["k"]] = int(row["count"])
     return out
 
 

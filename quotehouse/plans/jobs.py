@@ -11,7 +11,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quotehouse.functions.calendar import CALENDAR_DAYS, date_in_calendar, to_date_value
@@ -61,76 +61,105 @@ def _now() -> dt.datetime:
 
 
 def transform_snapshot(
-    spark: SparkSession, objects: DataFrame, snapshot_date, processed_root: str, work: str
+    spark: SparkSession, objects: DataFrame, snapshot_date, processed_root: str, work: str, files: int | None = None
 ) -> tuple[DataFrame, TransformReport]:
     """Clean one snapshot's payloads (``object_key, symbol, snapshot_date, body``) and write its
     processed CSV, replacing that date's earlier output. Returns the bars read back and a report.
 
-    Raises :class:`MissingInputError` when there is no object and :class:`NoParseableBarsError`
-    when no date entry parses.
+    Counts are observed while the parsed bars and the CSV are written, so they cost no extra
+    pass. Raises :class:`MissingInputError` when there is no object and
+    :class:`NoParseableBarsError` when no date entry parses.
     """
     day = to_date_value(snapshot_date)
-    files = objects.count()
+    if files is None:
+        files = objects.count()
     if files == 0:
         raise MissingInputError(f"no raw objects stored for snapshot {day}")
     parsed_path = f"{work}/parsed/{day.isoformat()}-{uuid.uuid4().hex[:8]}"
-    parse_price_bars(objects).write.parquet(parsed_path)
-    parsed = spark.read.parquet(parsed_path)
-    counts = parsed.agg(F.count_if(F.col("reject_reason").isNull()).alias("ok")).first()
-    if not counts["ok"]:
+    parse_obs = Observation("parsed")
+    parse_price_bars(objects).observe(
+        parse_obs, F.count_if(F.col("reject_reason").isNull()).alias("ok")
+    ).write.parquet(parsed_path)
+    parsed_ok = int(parse_obs.get["ok"] or 0)
+    if not parsed_ok:
         raise NoParseableBarsError(f"snapshot {day}: {files} files but not one bar parses")
-    path = write_processed_csv(clean_bars(parsed), processed_root, day)
-    bars = read_processed_csv(spark, processed_root, day)
+    parsed = spark.read.parquet(parsed_path)
+    clean_obs = Observation("clean")
+    path = write_processed_csv(
+        clean_bars(parsed).observe(clean_obs, F.count(F.lit(1)).alias("n")), processed_root, day
+    )
     report = TransformReport(
         snapshot_date=day,
         files=files,
-        parsed_bars=int(counts["ok"]),
-        clean_bars=bars.count(),
+        parsed_bars=parsed_ok,
+        clean_bars=int(clean_obs.get["n"] or 0),
         malformed=parsed.where(F.col("reject_reason").isNotNull()),
         processed_path=path,
     )
-    return bars, report
+    return read_processed_csv(spark, processed_root, day), report
 
 
-def plan_load(warehouse: Warehouse, bars: DataFrame, mode: str = loading.WATERMARK) -> LoadPlan:
+_UNKNOWN = object()
+
+
+def plan_load(
+    warehouse: Warehouse, bars: DataFrame, mode: str = loading.WATERMARK, watermark=_UNKNOWN
+) -> LoadPlan:
     """Stage and validate the fact rows a load would append, and audit it. Nothing is published.
 
     ``mode`` is ``watermark`` (bars after the latest loaded day) or ``missing_keys`` (bars whose
-    key is not stored). Raises :class:`loading.LoadValidationError` on a rule violation.
+    key is not stored). A caller that already knows the watermark (a sequence of loads) may pass
+    it. Raises :class:`loading.LoadValidationError` on a rule violation.
     """
-    facts = warehouse.facts()
-    companies = warehouse.companies()
-    mark = loading.watermark_of(facts) if mode == loading.WATERMARK else None
     if mode not in (loading.WATERMARK, loading.MISSING_KEYS):
         raise ValueError(f"unknown load mode {mode!r}")
-    candidates = loading.after_watermark(bars, mark)
-    ids = loading.company_keys(companies)
-    looked_up = candidates.join(ids, "symbol", "left").withColumn(
-        "resolved", F.col("company_id").isNotNull() & date_in_calendar("sale_date")
-    )
-    _, staged = warehouse.stage(looked_up, "candidates")
-    counts = staged.agg(
-        F.count(F.lit(1)).alias("after"),
-        F.count_if(~F.col("resolved")).alias("unresolved"),
-    ).first()
-    keyed = staged.where("resolved").withColumn("date_id", F.datediff("sale_date", F.lit(dt.date(2019, 12, 31))).cast("int"))
+    facts = warehouse.facts()
+    companies = warehouse.companies()
     if mode == loading.MISSING_KEYS:
+        mark = None
+    else:
+        mark = loading.watermark_of(facts) if watermark is _UNKNOWN else watermark
+    after = F.lit(True) if mark is None else F.col("sale_date") > F.lit(mark)
+    looked_up = (
+        bars.join(loading.company_keys(companies), "symbol", "left")
+        .withColumn("after", after)
+        .withColumn("resolved", F.col("company_id").isNotNull() & date_in_calendar("sale_date"))
+    )
+    obs = Observation("candidates")
+    observed = looked_up.observe(
+        obs,
+        F.count(F.lit(1)).alias("available"),
+        F.count_if("after").alias("after"),
+        F.count_if(F.col("after") & ~F.col("resolved")).alias("unresolved"),
+        F.count_if(F.col("after") & F.col("resolved")).alias("loaded"),
+        F.max(F.when(F.col("after") & F.col("resolved"), F.col("sale_date"))).alias("latest"),
+    )
+    _, staged = warehouse.stage(observed.where("after"), "candidates")
+    counts = obs.get
+    keyed = staged.where("resolved").withColumn(
+        "date_id", F.datediff("sale_date", F.lit(dt.date(2019, 12, 31))).cast("int")
+    )
+    loaded, latest = int(counts["loaded"] or 0), counts["latest"]
+    if mode == loading.MISSING_KEYS and loaded:
         bounds = keyed.agg(F.min("date_id"), F.max("date_id")).first()
-        if bounds[0] is not None:
-            nearby = facts.where(F.col("date_id").between(int(bounds[0]), int(bounds[1])))
-            keyed = loading.without_stored_keys(keyed, nearby)
-            _, keyed = warehouse.stage(keyed, "missing")
-    loading.raise_on_problems(loading.batch_problems(keyed, facts), "fact batch")
-    loaded = keyed.agg(F.count(F.lit(1)).alias("n"), F.max("sale_date").alias("latest")).first()
+        nearby = facts.where(F.col("date_id").between(int(bounds[0]), int(bounds[1])))
+        obs2 = Observation("missing")
+        missing = loading.without_stored_keys(keyed, nearby).observe(
+            obs2, F.count(F.lit(1)).alias("n"), F.max("sale_date").alias("latest")
+        )
+        _, keyed = warehouse.stage(missing, "missing")
+        loaded, latest = int(obs2.get["n"] or 0), obs2.get["latest"]
+    if loaded:
+        loading.raise_on_problems(loading.batch_problems(keyed, facts), "fact batch")
     audit = {
-        "rows_available": bars.count(),
+        "rows_available": int(counts["available"] or 0),
         "watermark": mark,
-        "rows_after_watermark": int(counts["after"]),
+        "rows_after_watermark": int(counts["after"] or 0),
         "calendar_rows": CALENDAR_DAYS,
         "company_rows": companies.count(),
-        "rows_unresolved": int(counts["unresolved"]),
-        "rows_loaded": int(loaded["n"]),
-        "latest_loaded_date": loaded["latest"],
+        "rows_unresolved": int(counts["unresolved"] or 0),
+        "rows_loaded": loaded,
+        "latest_loaded_date": latest,
     }
     return LoadPlan(warehouse, mode, mark, keyed, audit)
 
@@ -141,24 +170,29 @@ def commit_load(plan: LoadPlan, label: str | None = None, loaded_at: dt.datetime
     When nothing is new the job succeeds without writing and returns no rows.
     """
     wh = plan.warehouse
+    if not plan.audit.get("rows_loaded"):
+        return wh.spark.createDataFrame([], FACT_SCHEMA)
     label = label or f"{_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     rows = loading.to_fact_rows(plan.keyed, loaded_at or _now())
-    path = wh.commit(FACTS, rows, label, sort_by=("date_id", "company_id"))
-    if path is None:
-        return wh.spark.createDataFrame([], FACT_SCHEMA)
+    wh.commit(FACTS, rows, label, sort_by=("date_id", "company_id"), known_nonempty=True)
     return wh.read_batch(FACTS, label, FACT_SCHEMA)
 
 
-def load_bars(warehouse: Warehouse, bars: DataFrame, mode: str = loading.WATERMARK, label: str | None = None) -> tuple[DataFrame, dict]:
+def load_bars(
+    warehouse: Warehouse, bars: DataFrame, mode: str = loading.WATERMARK, label: str | None = None, watermark=_UNKNOWN
+) -> tuple[DataFrame, dict]:
     """Plan, validate and publish a load; returns the appended rows and the audit."""
-    plan = plan_load(warehouse, bars, mode)
+    plan = plan_load(warehouse, bars, mode, watermark)
     return commit_load(plan, label), plan.audit
 
 
-def load_staged_snapshot(warehouse: Warehouse, lines: DataFrame, snapshot_date, mode: str = loading.WATERMARK) -> tuple[DataFrame, dict]:
+def load_staged_snapshot(
+    warehouse: Warehouse, lines: DataFrame, snapshot_date, mode: str = loading.WATERMARK, watermark=_UNKNOWN
+) -> tuple[DataFrame, dict]:
     """Load one snapshot of staged CSV lines; a missing folder or unreadable line fails."""
     bars = read_staged_snapshot(lines, snapshot_date)
-    return load_bars(warehouse, bars, mode, label=f"staged-{to_date_value(snapshot_date)}-{uuid.uuid4().hex[:8]}")
+    label = f"staged-{to_date_value(snapshot_date)}-{uuid.uuid4().hex[:8]}"
+    return load_bars(warehouse, bars, mode, label=label, watermark=watermark)
 
 
 def backfill_staged_snapshots(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -168,11 +202,14 @@ def backfill_staged_snapshots(warehouse: Warehouse, lines: DataFrame) -> DataFra
     recorded and the sequence goes on. Returns every row appended by the sequence.
     """
     done = warehouse.runs("backfill")
+    mark = loading.watermark_of(warehouse.facts())
     for day in staged_snapshot_dates(lines):
         key = day.isoformat()
         if key in done:
             continue
-        appended, audit = load_staged_snapshot(warehouse, lines, day)
+        appended, audit = load_staged_snapshot(warehouse, lines, day, watermark=mark)
+        if audit["latest_loaded_date"] is not None:
+            mark = max(d for d in (mark, audit["latest_loaded_date"]) if d is not None)
         warehouse.record_run("backfill", key, status="loaded", **audit)
     return warehouse.appended_facts()
 
@@ -186,6 +223,7 @@ def run_daily_etl(
     landing_root: str,
     processed_root: str,
     work: str,
+    watermark=_UNKNOWN,
 ) -> tuple[DataFrame, dict]:
     """Land, clean and load one snapshot; append only days after the latest loaded day.
 
@@ -196,11 +234,15 @@ def run_daily_etl(
     """
     day = to_date_value(snapshot_date)
     objects = restrict_to_universe(current_payloads(landings, day), tracked)
-    judged = judge_payloads(objects)
-    rejected_path = f"{work}/rejected/{day.isoformat()}"
-    judged.where(~F.col("accepted")).select(
-        "object_key", "symbol", "snapshot_date", "reason", "top_level_keys"
-    ).write.mode("overwrite").parquet(rejected_path)
+    judged_path = f"{work}/judged/{day.isoformat()}-{uuid.uuid4().hex[:8]}"
+    obs = Observation("payloads")
+    judge_payloads(objects).observe(
+        obs, F.count(F.lit(1)).alias("files"), F.count_if("accepted").alias("accepted")
+    ).write.parquet(judged_path)
+    judged = spark.read.parquet(judged_path)
+    files_seen = int(obs.get["files"] or 0)
+    if files_seen == 0:
+        raise MissingInputError(f"no tracked raw objects stored for snapshot {day}")
     landed = land_raw_payloads(
         spark, judged.where("accepted").select("symbol", "body"), landing_root, day
     )
@@ -210,11 +252,18 @@ def run_daily_etl(
         "snapshot_date",
         "body",
     )
-    bars, transform = transform_snapshot(spark, stored, day, processed_root, work)
-    appended, audit = load_bars(warehouse, bars, loading.WATERMARK, label=f"daily-{day.isoformat()}-{uuid.uuid4().hex[:8]}")
+    bars, transform = transform_snapshot(
+        spark, stored, day, processed_root, work, files=int(obs.get["accepted"] or 0) or None
+    )
+    appended, audit = load_bars(
+        warehouse, bars, loading.WATERMARK, label=f"daily-{day.isoformat()}-{uuid.uuid4().hex[:8]}", watermark=watermark
+    )
     report = {
         "snapshot_date": day,
-        "rejected_payloads": rejected_path,
+        "payloads": files_seen,
+        "rejected_payloads": judged.where(~F.col("accepted")).select(
+            "object_key", "symbol", "snapshot_date", "reason", "top_level_keys"
+        ),
         "files": transform.files,
         "parsed_bars": transform.parsed_bars,
         "clean_bars": transform.clean_bars,
@@ -233,15 +282,24 @@ def replay_daily_snapshots(
     work: str,
 ) -> DataFrame:
     """Run the daily job for every landed snapshot date in order, resuming after the last one
-    the ledger records. A snapshot without parseable bars is recorded as failed and skipped."""
+    the ledger records. A snapshot without parseable bars is recorded as failed and skipped.
+
+    The watermark is read from the warehouse once and then carried forward from each run's
+    audit, so later runs do not rescan the fact table for it.
+    """
     done = warehouse.runs("daily_etl")
     days = sorted(r[0] for r in landings.select("snapshot_date").distinct().collect())
+    mark = loading.watermark_of(warehouse.facts())
     for day in days:
         key = day.isoformat()
         if key in done:
             continue
         try:
-            _, report = run_daily_etl(spark, landings, tracked, warehouse, day, landing_root, processed_root, work)
+            _, report = run_daily_etl(
+                spark, landings, tracked, warehouse, day, landing_root, processed_root, work, watermark=mark
+            )
+            if report["latest_loaded_date"] is not None:
+                mark = max(d for d in (mark, report["latest_loaded_date"]) if d is not None)
             warehouse.record_run("daily_etl", key, status="loaded", rows=report["rows_loaded"])
         except (NoParseableBarsError, MissingInputError, loading.LoadValidationError) as exc:
             warehouse.record_run("daily_etl", key, status="failed", error=str(exc))

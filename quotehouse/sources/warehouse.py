@@ -109,7 +109,9 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return path, self.spark.read.parquet(path)
 
-    def commit(self, table: str, rows: DataFrame, label: str, sort_by: tuple[str, ...] = ()) -> str | None:
+    def commit(
+        self, table: str, rows: DataFrame, label: str, sort_by: tuple[str, ...] = (), known_nonempty: bool = False
+    ) -> str | None:
         """Publish ``rows`` as one batch of ``table``; all or nothing.
 
         Returns the batch folder, or None when ``rows`` is empty (nothing is written). A batch
@@ -118,7 +120,7 @@ class Warehouse:
         final = self.path(table, f"batch={label}")
         if files.exists(self.spark, final):
             return final
-        if rows.isEmpty():
+        if not known_nonempty and rows.isEmpty():
             return None
         tmp = self.path("_staging", uuid.uuid4().hex, table)
         out = rows.sortWithinPartitions(*sort_by) if sort_by else rows
