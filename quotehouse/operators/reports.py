@@ -325,3 +325,110 @@ def dashboard_datasets(
         "dashboard_sector_performance": dashboard_sector_performance(facts, companies, as_of),
         "dashboard_volatility": dashboard_volatility(facts, companies),
     }
+
+
+# -- reference SQL (DuckDB) for the reports ---------------------------------------------------
+# Each statement reads views named after the input tables (price_facts, company_dim) and states
+# the report's rows exactly; tests compare the DataFrame results with them. Exact means are
+# written with integer arithmetic because DuckDB divides decimals as doubles.
+
+
+def _duck_mean(x: str, places: int) -> str:
+    """Exact mean of a 2-place decimal column rounded half away from zero, as DuckDB SQL."""
+    scale = 10 ** places
+    return (
+        f"CAST(sign(sum({x})) * ((2 * CAST(abs(sum({x})) * {scale} AS HUGEINT) + count({x})) "
+        f"// (2 * count({x}))) / {scale} AS DOUBLE)"
+    )
+
+
+_DUCK_MILLIONS = "CAST(round(CAST(sum(f.volume) AS DECIMAL(38,0)) / 1000000, 2) AS DOUBLE)"
+_DUCK_STAR = (
+    "FROM price_facts f JOIN company_dim c ON f.company_id = c.company_id "
+    "WHERE f.date_id BETWEEN 1 AND 4018"
+)
+_DUCK_DAY = "(DATE '2019-12-31' + f.date_id)"
+
+BEST_PERFORMERS_MONTH_SQL = f"""
+SELECT c.symbol, c.company_name, c.sector,
+       {_duck_mean('f.price_change', 2)} AS avg_daily_change,
+       CAST(sum(f.price_change) AS DOUBLE) AS total_month_change
+{_DUCK_STAR} AND {_DUCK_DAY} BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'
+GROUP BY c.symbol, c.company_name, c.sector
+ORDER BY total_month_change DESC NULLS FIRST, c.symbol
+"""
+
+MOST_VOLATILE_SQL = f"""
+SELECT c.symbol, c.sector,
+       {_duck_mean('f.daily_range', 2)} AS avg_daily_range,
+       CAST(max(f.daily_range) AS DOUBLE) AS max_single_day_range
+FROM price_facts f JOIN company_dim c ON f.company_id = c.company_id
+GROUP BY c.symbol, c.sector
+ORDER BY avg_daily_range DESC NULLS FIRST, c.symbol
+"""
+
+SECTOR_PERFORMANCE_YEAR_SQL = f"""
+SELECT c.sector,
+       {_duck_mean('f.price_change', 4)} AS avg_daily_price_change,
+       {_DUCK_MILLIONS} AS total_volume_millions
+{_DUCK_STAR} AND year({_DUCK_DAY}) = 2024
+GROUP BY c.sector
+ORDER BY avg_daily_price_change DESC NULLS FIRST, c.sector NULLS FIRST
+"""
+
+QUARTERLY_VOLUME_SQL = f"""
+SELECT CAST(year({_DUCK_DAY}) AS INTEGER) AS year,
+       'Q' || CAST(quarter({_DUCK_DAY}) AS VARCHAR) AS quarter_name,
+       c.symbol,
+       {_DUCK_MILLIONS} AS total_volume_millions
+{_DUCK_STAR}
+GROUP BY year({_DUCK_DAY}), quarter({_DUCK_DAY}), c.symbol
+ORDER BY year, quarter({_DUCK_DAY}), c.symbol
+"""
+
+TOP_CLOSES_SQL = f"""
+SELECT c.symbol, c.company_name, {_DUCK_DAY} AS date, f.close_price
+{_DUCK_STAR}
+ORDER BY f.close_price DESC NULLS FIRST, c.symbol, date
+LIMIT 5
+"""
+
+COMPANY_DIRECTORY_SQL = "SELECT symbol, company_name, sector FROM company_dim ORDER BY symbol"
+
+DEFAULT_SYMBOLS_SQL = """
+SELECT symbol, CAST(row_number() OVER (ORDER BY symbol) AS INTEGER) AS position
+FROM company_dim ORDER BY symbol LIMIT 5
+"""
+
+HIGH_WATER_MARK_SQL = """
+SELECT DATE '2019-12-31' + max(date_id) AS last_date FROM price_facts WHERE date_id BETWEEN 1 AND 4018
+"""
+
+FACT_COVERAGE_BY_COMPANY_SQL = f"""
+SELECT c.symbol, count(*) AS rows_loaded, min({_DUCK_DAY}) AS first_trading_day,
+       max({_DUCK_DAY}) AS latest_trading_day
+{_DUCK_STAR}
+GROUP BY c.symbol ORDER BY c.symbol
+"""
+
+COMPANIES_WITHOUT_PRICES_SQL = """
+SELECT company_id, symbol, company_name FROM company_dim c
+WHERE NOT EXISTS (SELECT 1 FROM price_facts f WHERE f.company_id = c.company_id)
+"""
+
+MONTHLY_PERFORMANCE_HISTORY_SQL = f"""
+SELECT CAST(year({_DUCK_DAY}) AS INTEGER) AS year, CAST(month({_DUCK_DAY}) AS INTEGER) AS month,
+       c.symbol, c.company_name, c.sector,
+       {_duck_mean('f.price_change', 2)} AS avg_daily_change,
+       CAST(sum(f.price_change) AS DOUBLE) AS total_month_change
+{_DUCK_STAR}
+GROUP BY year({_DUCK_DAY}), month({_DUCK_DAY}), c.symbol, c.company_name, c.sector
+"""
+
+SECTOR_PERFORMANCE_HISTORY_SQL = f"""
+SELECT CAST(year({_DUCK_DAY}) AS INTEGER) AS year, c.sector,
+       {_duck_mean('f.price_change', 4)} AS avg_daily_price_change,
+       {_DUCK_MILLIONS} AS total_volume_millions
+{_DUCK_STAR}
+GROUP BY year({_DUCK_DAY}), c.sector
+"""
