@@ -117,12 +117,14 @@ def _with_entries(objects: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def _parsed_entries(entries: F.Column) -> F.Column:
-    """Distinct date entries with each bar parsed once, as an array of structs.
+    """Distinct date entries parsed into final values, as an array of structs.
 
-    Parsing inside the array keeps every JSON parse at one evaluation per bar: the generator
-    that flattens it hands later filters plain attributes instead of parse expressions.
+    Three chained ``transform`` steps materialise each intermediate (the parsed bar, then its
+    pattern tests, then values and reason), so every JSON parse and regular expression runs
+    once per bar. The generator that flattens the array hands later filters plain attributes;
+    without it, filters pushed through projections would repeat the parsing per reference.
     """
-    return F.transform(
+    bars = F.transform(
         entries,
         lambda e: F.struct(
             e["date_key"].alias("date_key"),
@@ -131,6 +133,48 @@ def _parsed_entries(entries: F.Column) -> F.Column:
             F.when(e["bar_text"].startswith("{"), F.from_json(e["bar_text"], BAR_SCHEMA)).alias("bar"),
         ),
     )
+    tested = F.transform(
+        bars,
+        lambda b: F.struct(
+            F.when(
+                b["date_key"].rlike(ISO_DATE_PATTERN), F.try_to_date(b["date_key"], "yyyy-MM-dd")
+            ).alias("sale_date"),
+            b["bar"].isNull().alias("not_object"),
+            F.exists(
+                F.array(*[b["bar"][f] for f in BAR_FIELDS]), lambda t: t.isNull()
+            ).alias("missing"),
+            (
+                price_text_ok(b["bar"][BAR_FIELDS[0]])
+                & price_text_ok(b["bar"][BAR_FIELDS[1]])
+                & price_text_ok(b["bar"][BAR_FIELDS[2]])
+                & price_text_ok(b["bar"][BAR_FIELDS[3]])
+                & volume_text_ok(b["bar"][BAR_FIELDS[4]])
+            ).alias("numbers_ok"),
+            *[b["bar"][f].alias(f"t{i}") for i, f in enumerate(BAR_FIELDS)],
+            b["date_key"].alias("date_key"),
+        ),
+    )
+
+    def final(t):
+        reason = (
+            F.when(t["sale_date"].isNull(), F.lit(BAD_DATE))
+            .when(t["not_object"], F.lit(BAR_NOT_OBJECT))
+            .when(t["missing"], F.lit(MISSING_FIELD))
+            .when(~t["numbers_ok"], F.lit(BAD_NUMBER))
+        )
+        ok = t["sale_date"].isNotNull() & ~t["not_object"] & ~t["missing"] & t["numbers_ok"]
+        return F.struct(
+            t["date_key"].alias("date_key"),
+            t["sale_date"].alias("sale_date"),
+            F.when(ok, parse_price(t["t0"])).alias("open_price"),
+            F.when(ok, parse_price(t["t1"])).alias("high_price"),
+            F.when(ok, parse_price(t["t2"])).alias("low_price"),
+            F.when(ok, parse_price(t["t3"])).alias("close_price"),
+            F.when(ok, parse_volume(t["t4"])).alias("volume"),
+            reason.alias("reject_reason"),
+        )
+
+    return F.transform(tested, final)
 
 
 def parse_price_bars(objects: DataFrame) -> DataFrame:
@@ -142,45 +186,7 @@ def parse_price_bars(objects: DataFrame) -> DataFrame:
     """
     accepted = objects.where(payload_reason(F.col("body")).isNull())
     keep = ["object_key", "symbol", "snapshot_date"]
-    entries = _with_entries(accepted, keep).select(*keep, F.inline(_parsed_entries(F.col("_entries"))))
-    texts = [F.col("bar")[f] for f in BAR_FIELDS]
-    sale_date = F.when(
-        F.col("date_key").rlike(ISO_DATE_PATTERN), F.try_to_date(F.col("date_key"), "yyyy-MM-dd")
-    )
-    numbers_ok = (
-        price_text_ok(texts[0])
-        & price_text_ok(texts[1])
-        & price_text_ok(texts[2])
-        & price_text_ok(texts[3])
-        & volume_text_ok(texts[4])
-    )
-    reason = (
-        F.when(F.col("sale_date").isNull(), F.lit(BAD_DATE))
-        .when(F.col("bar").isNull(), F.lit(BAR_NOT_OBJECT))
-        .when(
-            texts[0].isNull() | texts[1].isNull() | texts[2].isNull() | texts[3].isNull() | texts[4].isNull(),
-            F.lit(MISSING_FIELD),
-        )
-        .when(~numbers_ok, F.lit(BAD_NUMBER))
-    )
-    ok = F.col("reject_reason").isNull()
-    return (
-        entries.withColumn("sale_date", sale_date)
-        .withColumn("reject_reason", reason)
-        .select(
-            "object_key",
-            "symbol",
-            "snapshot_date",
-            "date_key",
-            "sale_date",
-            F.when(ok, parse_price(texts[0])).alias("open_price"),
-            F.when(ok, parse_price(texts[1])).alias("high_price"),
-            F.when(ok, parse_price(texts[2])).alias("low_price"),
-            F.when(ok, parse_price(texts[3])).alias("close_price"),
-            F.when(ok, parse_volume(texts[4])).alias("volume"),
-            "reject_reason",
-        )
-    )
+    return _with_entries(accepted, keep).select(*keep, F.inline(_parsed_entries(F.col("_entries"))))
 
 
 def extraction_summary(landings: DataFrame, tracked: DataFrame, snapshot_date: dt.date | str) -> DataFrame:
