@@ -76,10 +76,11 @@ def price_id(date_id: Column | str, company_id: Column | str) -> Column:
     return d.cast("bigint") * F.lit(PRICE_ID_SHIFT) + c.cast("bigint")
 
 
-def to_fact_rows(keyed: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+def to_fact_rows(keyed: DataFrame, loaded_at: dt.datetime, *extra: str) -> DataFrame:
     """Fact rows in warehouse types; doubles become DECIMAL(10,2) half away from zero.
 
     Values that do not fit are left NULL here; :func:`batch_problems` reports them first.
+    ``extra`` columns are passed through after the fact columns.
     """
     money = {c: F.when(fits_money(c), to_money(c)) for c in MONEY_INPUTS}
     return keyed.select(
@@ -94,6 +95,7 @@ def to_fact_rows(keyed: DataFrame, loaded_at: dt.datetime) -> DataFrame:
         money["price_change"].alias("price_change"),
         money["daily_range"].alias("daily_range"),
         F.lit(loaded_at.replace(tzinfo=None)).cast("timestamp_ntz").alias("loaded_at"),
+        *extra,
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotehouse.operators import cleaning, ingest, integrity, loading, profiles, reports
-from quotehouse.plans import jobs
+from quotehouse.plans import catch_up, jobs
 from quotehouse.session import new_run_folder
 from quotehouse.sources import landing, staging
 from quotehouse.sources.tables import read_table
@@ -212,9 +212,12 @@ def run_daily_etl(spark: SparkSession, root: str, snapshot_date=DEFAULT_SNAPSHOT
 
 
 def replay_daily_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """The daily job for every landed snapshot in order; returns all rows appended."""
+    """The daily job's effect for every landed snapshot in order; returns all rows appended.
+
+    Uses the set-wise catch-up, which gives the same rows as one daily run per snapshot.
+    """
     wh, run = _warehouse(spark, root, "replay")
-    return jobs.replay_daily_snapshots(
+    return catch_up.catch_up_daily_snapshots(
         spark,
         _t(spark, root, "price_payloads"),
         _t(spark, root, "tracked_symbols"),

@@ -243,6 +243,8 @@ def run_daily_etl(
     files_seen = int(obs.get["files"] or 0)
     if files_seen == 0:
         raise MissingInputError(f"no tracked raw objects stored for snapshot {day}")
+    if not obs.get["accepted"]:
+        raise NoParseableBarsError(f"snapshot {day}: {files_seen} payloads, none accepted, so not one bar parses")
     landed = land_raw_payloads(
         spark, judged.where("accepted").select("symbol", "body"), landing_root, day
     )

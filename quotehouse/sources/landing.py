@@ -89,10 +89,15 @@ def read_landed(spark: SparkSession, root: str, snapshot_date: dt.date | str) ->
     Partition values are read as strings so numeric-looking tickers keep their text.
     """
     day = to_date_value(snapshot_date)
+    folder = f"{root.rstrip('/')}/snapshot_date={day.isoformat()}"
+    from quotehouse.sources import files
+
+    if not files.exists(spark, folder):
+        raise MissingInputError(f"nothing landed for snapshot {day} under {root}")
     stored = (
         spark.read.schema("body string, snapshot_date string, symbol string")
         .option("basePath", root)
-        .parquet(f"{root.rstrip('/')}/snapshot_date={day.isoformat()}")
+        .parquet(folder)
     )
     return stored.select(
         F.col("snapshot_date").cast("date").alias("snapshot_date"), "symbol", "body"

@@ -114,3 +114,33 @@ def test_backfill_and_restart(spark, workdir, sf001):
     assert jobs.backfill_staged_snapshots(wh, lines).count() == len(keys)
     wh2 = Warehouse(spark, f"{workdir}/wh", base_facts=facts, base_companies=companies)
     assert len(wh2.runs("backfill")) == 5
+
+
+def test_catch_up_equals_daily_runs(spark, workdir, sf0001):
+    from quotehouse.plans import catch_up
+
+    payloads = spark.read.parquet(f"{sf0001}/price_payloads.parquet")
+    tracked = spark.read.parquet(f"{sf0001}/tracked_symbols.parquet")
+
+    def fresh(name):
+        return Warehouse(
+            spark,
+            f"{workdir}/{name}",
+            base_facts=spark.read.parquet(f"{sf0001}/price_facts.parquet"),
+            base_companies=spark.read.parquet(f"{sf0001}/company_dim.parquet"),
+        )
+
+    def key(df):
+        return sorted((r.date_id, r.company_id, r.price_id, r.close_price, r.volume, r.daily_range) for r in df.collect())
+
+    seq_wh = fresh("seq")
+    seq = key(jobs.replay_daily_snapshots(spark, payloads, tracked, seq_wh, f"{workdir}/s/raw", f"{workdir}/s", f"{workdir}/s/w"))
+    cu_wh = fresh("cu")
+    cu = key(catch_up.catch_up_daily_snapshots(spark, payloads, tracked, cu_wh, f"{workdir}/c/raw", f"{workdir}/c", f"{workdir}/c/w"))
+    assert seq == cu and len(cu) > 0
+    assert {k: v["status"] for k, v in seq_wh.runs("daily_etl").items()} == {
+        k: v["status"] for k, v in cu_wh.runs("daily_etl").items()
+    }
+    # A second catch-up over the same warehouse finds every snapshot done and appends nothing.
+    again = catch_up.catch_up_daily_snapshots(spark, payloads, tracked, cu_wh, f"{workdir}/c/raw", f"{workdir}/c", f"{workdir}/c/w")
+    assert key(again) == cu
