@@ -40,7 +40,7 @@ def current_payloads(landings: DataFrame, snapshot_date: dt.date | str | None =
     return with_symbol(current_objects(landings))
 
 
-def judge_payloads(objects: DataFrame) -> DataFrame:
+def classify_payloads(objects: DataFrame) -> DataFrame:
     """Add ``accepted``, ``reason`` and ``top_level_keys`` to objects with a ``body``.
 
     A body is accepted when it is a JSON object holding the daily-series key, even with an empty
@@ -55,8 +55,8 @@ def judge_payloads(objects: DataFrame) -> DataFrame:
 
 def accept_price_payloads(landings: DataFrame) -> DataFrame:
     """Every current object, accepted or rejected, with the reason and its top-level keys."""
-    judged = judge_payloads(current_payloads(landings))
-    return judged.select(
+    classified = classify_payloads(current_payloads(landings))
+    return classified.select(
         "object_key", "symbol", "snapshot_date", "accepted", "reason", "top_level_keys"
     )
 
@@ -195,8 +195,8 @@ def extraction_summary(landings: DataFrame, tracked: DataFrame, snapshot_date: d
 
     A symbol without an object for the snapshot counts as rejected with no keys.
     """
-    judged = judge_payloads(current_payloads(landings, snapshot_date))
-    objects = _with_entries(judged, ["symbol", "accepted", "top_level_keys"])
+    classified = classify_payloads(current_payloads(landings, snapshot_date))
+    objects = _with_entries(classified, ["symbol", "accepted", "top_level_keys"])
     series_size = F.size(F.col("_entries"))
     per_symbol = objects.select(
         "symbol",
@@ -213,19 +213,19 @@ def extraction_summary(landings: DataFrame, tracked: DataFrame, snapshot_date: d
     )
 
 
-def missing_snapshot_symbols(judged: DataFrame, tracked: DataFrame) -> DataFrame:
+def missing_snapshot_symbols(classified: DataFrame, tracked: DataFrame) -> DataFrame:
     """Per snapshot day with objects and per distinct tracked symbol: the symbols without an
     accepted object there, ``missing`` when there is no object at all, else ``rejected``.
 
     Snapshot days are bounded by the calendar, so their distinct list is brought to the driver
     and each tracked symbol is expanded over it with ``explode``; no join forms the grid.
     """
-    days = sorted(r[0] for r in judged.select("snapshot_date").distinct().collect())
+    days = sorted(r[0] for r in classified.select("snapshot_date").distinct().collect())
     grid = tracked.select("symbol").distinct().select(
         F.explode(F.array(*[F.lit(d) for d in days]) if days else F.array().cast("array<date>")).alias("snapshot_date"),
         "symbol",
     )
-    status = judged.groupBy("snapshot_date", "symbol").agg(
+    status = classified.groupBy("snapshot_date", "symbol").agg(
         F.max(F.col("accepted").cast("int")).alias("ok"), F.count(F.lit(1)).alias("n")
     )
     return (
@@ -239,14 +239,14 @@ def missing_snapshot_symbols(judged: DataFrame, tracked: DataFrame) -> DataFrame
     )
 
 
-def approx_symbols_per_snapshot(judged: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_symbols_per_snapshot(classified: DataFrame, lg_k: int = 12) -> DataFrame:
     """Estimated distinct symbols with an accepted object per snapshot day.
 
     A mergeable HLL sketch per day (combined map-side); small counts are held exactly by the
     sketch's list mode, larger ones within a few percent.
     """
     return (
-        judged.where("accepted")
+        classified.where("accepted")
         .groupBy("snapshot_date")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("symbol", lg_k)).alias("approx_symbols"))
     )

@@ -327,7 +327,7 @@ def dashboard_datasets(
     }
 
 
-# -- reference SQL (DuckDB) for the reports ---------------------------------------------------
+# -- expected rows as DuckDB SQL, for the reports -------------------------------------------
 # Each statement reads views named after the input tables (price_facts, company_dim) and states
 # the report's rows exactly; tests compare the DataFrame results with them. Exact means are
 # written with integer arithmetic because DuckDB divides decimals as doubles.

@@ -28,7 +28,7 @@ from quotehouse.functions.calendar import date_id_of, date_in_calendar
 from quotehouse.functions.numeric import fits_money
 from quotehouse.operators import loading
 from quotehouse.operators.cleaning import BAR_COLUMNS, first_bar_per_day, valid_bars, with_measures
-from quotehouse.operators.ingest import current_payloads, judge_payloads, parse_price_bars, restrict_to_universe
+from quotehouse.operators.ingest import current_payloads, classify_payloads, parse_price_bars, restrict_to_universe
 from quotehouse.sources import files
 from quotehouse.sources.landing import _dynamic_overwrite
 from quotehouse.sources.warehouse import FACTS, Warehouse
@@ -58,12 +58,12 @@ def catch_up_daily_snapshots(
     if done:
         finished = [dt.date.fromisoformat(k) for k in done]
         objects = objects.where(~F.col("snapshot_date").isin(finished))
-    judged_path = f"{work}/judged-{run_id}"
-    judge_payloads(objects).write.parquet(judged_path)
-    judged = spark.read.parquet(judged_path)
+    classified_path = f"{work}/classified-{run_id}"
+    classify_payloads(objects).write.parquet(classified_path)
+    classified = spark.read.parquet(classified_path)
 
     # Land accepted payloads of all snapshots at once; each (day, symbol) partition is replaced.
-    accepted = judged.where("accepted").select("snapshot_date", "symbol", "body")
+    accepted = classified.where("accepted").select("snapshot_date", "symbol", "body")
     with _dynamic_overwrite(spark):
         accepted.repartition("snapshot_date", "symbol").write.mode("overwrite").partitionBy(
             "snapshot_date", "symbol"
@@ -118,7 +118,7 @@ def catch_up_daily_snapshots(
     # Small per-run facts for the driver: files, parseable bars, and per resolved day a flag.
     runs = {
         r["snapshot_date"]: r
-        for r in judged.groupBy("snapshot_date").agg(
+        for r in classified.groupBy("snapshot_date").agg(
             F.count(F.lit(1)).alias("files"), F.count_if("accepted").alias("accepted")
         ).collect()
     }

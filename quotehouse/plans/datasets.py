@@ -55,7 +55,7 @@ def read_raw_snapshot(spark: SparkSession, root: str, snapshot_date=DEFAULT_SNAP
 
 def land_raw_payloads(spark: SparkSession, root: str, snapshot_date=DEFAULT_SNAPSHOT) -> DataFrame:
     """Land a snapshot's accepted payloads by snapshot date and symbol and read the store back."""
-    objects = ingest.judge_payloads(ingest.current_payloads(_t(spark, root, "price_payloads"), snapshot_date))
+    objects = ingest.classify_payloads(ingest.current_payloads(_t(spark, root, "price_payloads"), snapshot_date))
     store = f"{new_run_folder(spark, 'land_raw_payloads')}/raw"
     return landing.land_raw_payloads(spark, objects.where("accepted").select("symbol", "body"), store, snapshot_date)
 
@@ -111,7 +111,7 @@ def extract_and_land_prices(spark: SparkSession, root: str, snapshot_date=DEFAUL
     payloads = _t(spark, root, "price_payloads")
     tracked = _t(spark, root, "tracked_symbols")
     objects = ingest.restrict_to_universe(ingest.current_payloads(payloads, snapshot_date), tracked)
-    accepted = ingest.judge_payloads(objects).where("accepted").select("symbol", "body")
+    accepted = ingest.classify_payloads(objects).where("accepted").select("symbol", "body")
     landing.land_raw_payloads(spark, accepted, f"{new_run_folder(spark, 'extract')}/raw", snapshot_date)
     return ingest.extraction_summary(payloads, tracked, snapshot_date)
 
@@ -128,14 +128,14 @@ def bar_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_snapshot_symbols(spark: SparkSession, root: str) -> DataFrame:
     """Per snapshot day, tracked symbols whose payload is missing or rejected."""
-    judged = ingest.judge_payloads(ingest.current_payloads(_t(spark, root, "price_payloads")))
-    return ingest.missing_snapshot_symbols(judged, _t(spark, root, "tracked_symbols"))
+    classified = ingest.classify_payloads(ingest.current_payloads(_t(spark, root, "price_payloads")))
+    return ingest.missing_snapshot_symbols(classified, _t(spark, root, "tracked_symbols"))
 
 
 def approx_symbols_per_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct symbols with an accepted payload per snapshot day."""
-    judged = ingest.judge_payloads(ingest.current_payloads(_t(spark, root, "price_payloads")))
-    return ingest.approx_symbols_per_snapshot(judged)
+    classified = ingest.classify_payloads(ingest.current_payloads(_t(spark, root, "price_payloads")))
+    return ingest.approx_symbols_per_snapshot(classified)
 
 
 # -- jobs that write ------------------------------------------------------------------------

@@ -18,7 +18,7 @@ from quotehouse.functions.calendar import CALENDAR_DAYS, date_in_calendar, to_da
 from quotehouse.operators import loading
 from quotehouse.operators.cleaning import clean_bars
 from quotehouse.operators.dimensions import build_dim_date, company_violations, new_companies
-from quotehouse.operators.ingest import current_payloads, judge_payloads, parse_price_bars, restrict_to_universe
+from quotehouse.operators.ingest import current_payloads, classify_payloads, parse_price_bars, restrict_to_universe
 from quotehouse.sources.landing import MissingInputError, land_raw_payloads, read_landed
 from quotehouse.sources.staging import (
     read_processed_csv,
@@ -234,19 +234,19 @@ def run_daily_etl(
     """
     day = to_date_value(snapshot_date)
     objects = restrict_to_universe(current_payloads(landings, day), tracked)
-    judged_path = f"{work}/judged/{day.isoformat()}-{uuid.uuid4().hex[:8]}"
+    classified_path = f"{work}/classified/{day.isoformat()}-{uuid.uuid4().hex[:8]}"
     obs = Observation("payloads")
-    judge_payloads(objects).observe(
+    classify_payloads(objects).observe(
         obs, F.count(F.lit(1)).alias("files"), F.count_if("accepted").alias("accepted")
-    ).write.parquet(judged_path)
-    judged = spark.read.parquet(judged_path)
+    ).write.parquet(classified_path)
+    classified = spark.read.parquet(classified_path)
     files_seen = int(obs.get["files"] or 0)
     if files_seen == 0:
         raise MissingInputError(f"no tracked raw objects stored for snapshot {day}")
     if not obs.get["accepted"]:
         raise NoParseableBarsError(f"snapshot {day}: {files_seen} payloads, none accepted, so not one bar parses")
     landed = land_raw_payloads(
-        spark, judged.where("accepted").select("symbol", "body"), landing_root, day
+        spark, classified.where("accepted").select("symbol", "body"), landing_root, day
     )
     stored = landed.select(
         F.concat(F.lit(f"raw/{day.isoformat()}/"), F.col("symbol"), F.lit(".json")).alias("object_key"),
@@ -263,7 +263,7 @@ def run_daily_etl(
     report = {
         "snapshot_date": day,
         "payloads": files_seen,
-        "rejected_payloads": judged.where(~F.col("accepted")).select(
+        "rejected_payloads": classified.where(~F.col("accepted")).select(
             "object_key", "symbol", "snapshot_date", "reason", "top_level_keys"
         ),
         "files": transform.files,

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from quotehouse.functions.payload import symbol_from_key
 from quotehouse.operators import loading
 from quotehouse.operators.cleaning import first_bar_per_day, valid_bars, with_measures
-from quotehouse.operators.ingest import judge_payloads, parse_price_bars
+from quotehouse.operators.ingest import classify_payloads, parse_price_bars
 from quotehouse.sources import files
 from quotehouse.sources.warehouse import FACTS, Warehouse
 
@@ -148,7 +148,7 @@ def acceptance_batch(spark: SparkSession, out_root: str, seen: SeenKeys, batch:
     fresh.select("object_key", "snapshot_date", "body").write.mode("overwrite").parquet(fresh_path)
     landed = spark.read.parquet(fresh_path)
     if not files.exists(spark, final):
-        counts = judge_payloads(landed).groupBy("snapshot_date").agg(
+        counts = classify_payloads(landed).groupBy("snapshot_date").agg(
             F.count(F.lit(1)).alias("received"), F.count_if("accepted").alias("accepted")
         )
         tmp = f"{staging}/counts"

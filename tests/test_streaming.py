@@ -36,10 +36,10 @@ def test_acceptance_counts_survive_restart(spark, sf001, workdir):
 
     landings = spark.read.parquet(f"{sf001}/price_payloads.parquet")
     firsts = stream.first_landings(landings)
-    judged = ingest.judge_payloads(firsts)
+    classified = ingest.classify_payloads(firsts)
     want = {
         r.snapshot_date: (r.received, r.accepted, r.received - r.accepted)
-        for r in judged.groupBy("snapshot_date").agg(
+        for r in classified.groupBy("snapshot_date").agg(
             F.count(F.lit(1)).alias("received"), F.count_if("accepted").alias("accepted")
         ).collect()
     }
