@@ -196,13 +196,22 @@ def extraction_summary(landings: DataFrame, tracked: DataFrame, snapshot_date: d
     A symbol without an object for the snapshot counts as rejected with no keys.
     """
     classified = classify_payloads(current_payloads(landings, snapshot_date))
-    objects = _with_entries(classified, ["symbol", "accepted", "top_level_keys"])
+    objects = _with_entries(classified, ["object_key", "symbol", "accepted", "top_level_keys"])
     series_size = F.size(F.col("_entries"))
-    per_symbol = objects.select(
-        "symbol",
-        "accepted",
-        F.when(F.col("accepted"), F.coalesce(series_size, F.lit(0))).cast("int").alias("trading_days"),
-        F.when(~F.col("accepted"), F.col("top_level_keys")).alias("top_level_keys"),
+    # Two object keys can name one symbol ("X.json" and "X.json.json"); the smaller key answers.
+    per_symbol = (
+        objects.groupBy("symbol")
+        .agg(
+            F.min(
+                F.struct(
+                    "object_key",
+                    "accepted",
+                    F.when(F.col("accepted"), F.coalesce(series_size, F.lit(0))).cast("int").alias("trading_days"),
+                    F.when(~F.col("accepted"), F.col("top_level_keys")).alias("top_level_keys"),
+                )
+            ).alias("r")
+        )
+        .select("symbol", "r.accepted", "r.trading_days", "r.top_level_keys")
     )
     symbols = tracked.select("symbol").distinct()
     return symbols.join(per_symbol, "symbol", "left").select(

@@ -180,3 +180,14 @@ def test_clean_prices_odd_rows(spark, data_dir):
         for r in cleaning.clean_prices(spark.read.parquet(path)).collect()
     }
     assert got == expected
+
+
+def test_extraction_summary(spark):
+    df = landings(spark, worked_example_payloads() + [("AAA.json", series_body({}))])
+    # Made-up watchlist: two listed symbols with payloads, one listed twice, one without any.
+    tracked = spark.createDataFrame(
+        [("AAA", "core"), ("AAA", "core"), ("ERR", "watch"), ("MISS", "watch")], "symbol string, list_name string"
+    )
+    got = {r.symbol: (r.accepted, r.trading_days, r.top_level_keys) for r in
+           ingest.extraction_summary(df, tracked, dt.date(2024, 4, 2)).collect()}
+    assert got == {"AAA": (True, 10, None), "ERR": (False, None, ["Note"]), "MISS": (False, None, None)}
