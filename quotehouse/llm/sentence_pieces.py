@@ -61,7 +61,10 @@ class ChunkTable:
         return [self.known[word] for word in words]
 
 
-_table = lru_cache(maxsize=1)(ChunkTable)
+@lru_cache(maxsize=1)
+def _table(model: bytes) -> ChunkTable:
+    """One table for all tasks of a worker process."""
+    return ChunkTable(model)
 
 
 def _encode(table: ChunkTable, chunks: pa.Array) -> list[bytes]:

@@ -90,7 +90,10 @@ class WordTable:
         return self.known[mark]
 
 
-_table = lru_cache(maxsize=1)(WordTable)
+@lru_cache(maxsize=1)
+def _table(definition: str) -> WordTable:
+    """One table for all tasks of a worker process."""
+    return WordTable(definition)
 
 
 def encode(docs: DataFrame, definition: str, text: str = "text", ids: str = "ids", keep: list[str] | None = None) -> DataFrame:
