@@ -3,16 +3,19 @@
 A document's set holds its distinct word shingles. Equal sets fall into one class, and classes are
 joined: independent trees branch them again and again by selected minwise tokens, so similar sets
 tend to stay in one node while others part. Nodes small enough are compared exhaustively on
-sketches, and every link is confirmed on the full sets.
+sketches, and every link is confirmed on the full sets. Tasks return links that join groups, never
+all pairs of a group.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,8 +68,6 @@ def sketches(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
     fields = [("n_shingles", T.LongType()), ("set_id", T.BinaryType()), ("tokens", T.BinaryType()), ("brief", T.BinaryType())]
 
     def make(texts: pa.Array, _: pa.RecordBatch) -> list:
-        from hashlib import blake2b
-
         sets = shingle_sets(texts, words)
         tokens = [_sketch(s) if len(s) else None for s in sets]
         return [
@@ -79,101 +80,112 @@ def sketches(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
     return map_texts(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "text", T.StructType([T.StructField(*f) for f in fields]), make)
 
 
-def _branch(node, tokens):
+def _branch(node: Column, tokens: Column) -> Column:
     """The child that a set goes to: its minwise token at the place that the node selects."""
     place = F.pmod(F.xxhash64(node, F.lit("place")), F.lit(TOKENS)).cast("int")
-    return F.xxhash64(node, F.substring(tokens, 4 * place + 1, 4) if isinstance(tokens, str) else tokens.substr(4 * place + 1, F.lit(4)))
+    return F.xxhash64(node, tokens.substr(4 * place + 1, F.lit(4)))
 
 
 def _leaves(classes: DataFrame, trees: int, folder: str) -> DataFrame:
-    """(node, id): small nodes with at least two classes, from all trees."""
+    """(tree, node, id): small nodes with at least two classes, from all trees."""
     spark = classes.sparkSession
-    roots = F.explode(F.transform(F.sequence(F.lit(1), F.lit(trees)), lambda t: _branch(F.xxhash64(t), F.col("tokens"))))
-    level, leaves, depth = classes.select("id", roots.alias("node")), None, 0
+    roots = F.posexplode(F.transform(F.sequence(F.lit(1), F.lit(trees)), lambda t: _branch(F.xxhash64(t), F.col("tokens"))))
+    level, leaves, depth = classes.select("id", roots.alias("tree", "node")), None, 0
     while True:
         sizes = level.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         level.join(sizes, "node").write.parquet(f"{folder}/level={depth}")
         level = spark.read.parquet(f"{folder}/level={depth}")
         small, large = level.where(F.col("size") <= NODE_SIZE), level.where(F.col("size") > NODE_SIZE)
-        leaves = small.select("node", "id") if leaves is None else leaves.union(small.select("node", "id"))
+        small = small.select("tree", "node", "id")
+        leaves = small if leaves is None else leaves.union(small)
         if large.isEmpty():
             return leaves
         if depth == DEPTH:  # sets too alike to part: compare blocks of the node with each other
             blocks = F.ceil(F.col("size") * 2 / NODE_SIZE).cast("int")
             own = F.pmod(F.xxhash64("id"), blocks).cast("int")
             pair = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.xxhash64("node", F.least(own, other), F.greatest(own, other)))
-            return leaves.union(large.select(F.explode(pair).alias("node"), "id"))
+            return leaves.union(large.select(F.lit(-1), F.explode(pair), "id"))
         depth += 1
-        level = large.select("node", "id").join(classes.select("id", "tokens"), "id").select("id", _branch(F.col("node"), F.col("tokens")).alias("node"))
+        level = large.select("tree", "node", "id").join(classes.select("id", "tokens"), "id").select("id", "tree", _branch(F.col("node"), F.col("tokens")).alias("node"))
 
 
-def _compare(leaves: DataFrame, low: float, sure: float) -> DataFrame:
-    """Pairs (node, a, b, sure) to confirm: likely links between groups that surer links don't join.
+def _likely_pairs(rows: pa.RecordBatch, low: float) -> list[tuple[float, int, int]]:
+    """Pairs of a node's rows whose sketches agree enough, the most alike first.
 
-    Pairs whose estimate reaches ``sure`` are taken from the surest on and join groups; other pairs
-    above ``low`` are kept if their ends are in different groups. ``label`` is a group known before.
+    A pair that also shares the leaf of an earlier tree is left to that one.
     """
-    ordered = leaves.repartition("node").sortWithinPartitions("node").select("node", "id", "label", "brief")
+    marks = np.frombuffer(b"".join(rows.column("brief").to_pylist()), np.uint8).reshape(-1, TOKENS)
+    met = np.stack(rows.column("leaves").to_numpy(zero_copy_only=False))[:, : max(0, rows.column("tree")[0].as_py())]
+    found = []
+    for i in range(len(marks) - 1):
+        share = (np.count_nonzero(marks[i + 1 :] == marks[i], axis=1) / TOKENS - 1 / 256) / (1 - 1 / 256)
+        near = np.flatnonzero(share >= low)
+        if len(near):
+            near = near[~((met[i + 1 + near] == met[i]) & (met[i] != 0)).any(axis=1)]
+            found += [(-share[j], i, i + 1 + j) for j in near.tolist()]
+    return sorted(found)
 
-    def node_pairs(ids: np.ndarray, labels: np.ndarray, marks: np.ndarray) -> list[tuple]:
-        found = []
-        for i in range(len(ids) - 1):
-            share = (np.count_nonzero(marks[i + 1 :] == marks[i], axis=1) / TOKENS - 1 / 256) / (1 - 1 / 256)
-            for j in np.flatnonzero((share >= low) & (labels[i + 1 :] != labels[i])).tolist():
-                found.append((-share[j], i, i + 1 + j))
-        found.sort()
-        group = {label: label for label in labels.tolist()}
-
-        def root(x):
-            while group[x] != x:
-                group[x] = x = group[group[x]]
-            return x
-
-        kept = []
-        for share, i, j in found:
-            a, b = root(int(labels[i])), root(int(labels[j]))
-            if a != b:
-                kept.append((min(ids[i], ids[j]), max(ids[i], ids[j]), -share >= sure))
-                if -share >= sure:
-                    group[max(a, b)] = min(a, b)
-        return kept
+
+def _by_node(rows: DataFrame, make: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """Apply ``make`` to the rows of each node, of which a task holds one batch at a time."""
 
     def run(batches):
         rest = None
         for batch in batches:
             rest = batch if rest is None else pa.concat_batches([rest, batch])
             nodes = rest.column("node").to_numpy()
-            cuts = np.flatnonzero(nodes[1:] != nodes[:-1]) + 1
-            if len(cuts):
-                yield from done(rest.slice(0, int(cuts[-1])), [0, *cuts.tolist()])
-                rest = rest.slice(int(cuts[-1]))
+            cuts = [0, *(np.flatnonzero(nodes[1:] != nodes[:-1]) + 1).tolist()]
+            for a, b in zip(cuts, cuts[1:]):
+                yield make(rest.slice(a, b - a))
+            rest = rest.slice(cuts[-1])
         if rest is not None and rest.num_rows:
-            yield from done(rest, [0, rest.num_rows])
+            yield make(rest)
+
+    return rows.repartition("node").sortWithinPartitions("node").mapInArrow(run, schema)
+
+
+def _candidates(rows: DataFrame, low: float) -> DataFrame:
+    """(node, id) of the classes that have a likely partner in the node."""
 
-    def done(batch: pa.RecordBatch, cuts: list[int]):
-        nodes, ids, labels = (batch.column(c).to_numpy() for c in ("node", "id", "label"))
-        marks = np.frombuffer(b"".join(batch.column("brief").to_pylist()), np.uint8).reshape(-1, TOKENS)
-        out = [(nodes[a], *pair) for a, b in zip(cuts, cuts[1:]) for pair in node_pairs(ids[a:b], labels[a:b], marks[a:b])]
-        columns = zip(*out) if out else ([], [], [], [])
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.bool_())
-        yield pa.RecordBatch.from_arrays([pa.array(list(map(int, c)) if k != pa.bool_() else list(map(bool, c)), k) for c, k in zip(columns, kinds)], names=["node", "a", "b", "sure"])
+    def make(node: pa.RecordBatch) -> pa.RecordBatch:
+        some = sorted({i for _, *pair in _likely_pairs(node, low) for i in pair})
+        return node.select(["node", "id"]).take(pa.array(some, pa.int64()))
 
-    return ordered.mapInArrow(run, "node long, a long, b long, sure boolean")
+    return _by_node(rows, make, "node long, id long")
+
+
+def _links(rows: DataFrame, low: float, percent: int) -> DataFrame:
+    """Links (a, b) within nodes, confirmed on full sets; those between ends already joined are left out."""
+
+    def make(node: pa.RecordBatch) -> pa.RecordBatch:
+        ids, sets = node.column("id").to_pylist(), node.column("set").to_numpy(zero_copy_only=False)
+        group = list(range(len(ids)))
+
+        def root(i: int) -> int:
+            while group[i] != i:
+                group[i] = i = group[group[i]]
+            return i
+
+        found = []
+        for _, i, j in _likely_pairs(node, low):
+            a, b = root(i), root(j)
+            if a != b:
+                total = len(sets[i]) + len(sets[j])
+                common = total - len(np.unique(np.concatenate([sets[i], sets[j]])))
+                if 100 * common >= percent * (total - common):
+                    group[a] = b
+                    found.append((ids[i], ids[j]))
+        return pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
+    return _by_node(rows, make, "a long, b long")
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """Whether the full sets of each pair (a, b) reach the similarity."""
 
+def _full_sets(docs: DataFrame, wanted: DataFrame, key: str, text: str, words: int) -> DataFrame:
     def make(texts: pa.Array, _: pa.RecordBatch) -> list:
         return [pa.array([s.view(np.int64) for s in shingle_sets(texts, words)], pa.list_(pa.int64()))]
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(wanted, "id")
-    sets = map_texts(texts, "text", T.StructType([T.StructField("set", T.ArrayType(T.LongType()))]), make)
-    joined = pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
-    joined = joined.join(sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return joined.select("a", "b", (100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).alias("linked"))
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(wanted, "id").dropDuplicates(["id"])
+    return map_texts(texts, "text", T.StructType([T.StructField("set", T.ArrayType(T.LongType()))]), make)
 
 
 def trees_for(recall: float, similarity: float, levels: int = 2) -> int:
@@ -197,24 +209,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
     similarity = percent / 100
     spread = math.sqrt(similarity * (1 - similarity) / TOKENS)
-    low, sure = similarity - 4.5 * spread, similarity + 3 * spread
-    leaves = _leaves(classes, trees_for(recall, similarity), f"{folder}/levels")
-    marked = leaves.join(classes.select("id", "brief"), "id")
-    _compare(marked.withColumn("label", F.col("id")), low, sure).write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    tested = pairs.groupBy("a", "b").agg(F.max("sure").alias("sure"))
-    _confirmed(tested.select("a", "b"), docs, key, text, words, percent).write.parquet(f"{folder}/links")
-    tested = spark.read.parquet(f"{folder}/links")
-    groups = connected_components(tested.where("linked"))
-
-    # A sure pair that failed may have hidden others of its node: compare all that is still apart.
-    failed = pairs.where("sure").join(tested.where("not linked"), ["a", "b"], "left_semi").select("node").distinct()
-    if not failed.isEmpty():
-        again = marked.join(failed, "node", "left_semi").join(groups, "id", "left")
-        more = _compare(again.withColumn("label", F.coalesce("component", "id")), low, 2.0).select("a", "b").distinct()
-        more = more.join(tested, ["a", "b"], "left_anti")
-        more = _confirmed(more, docs, key, text, words, percent)
-        groups = connected_components(tested.union(more).where("linked").select("a", "b"))
+    low = similarity - 4.5 * spread
+    trees = trees_for(recall, similarity)
+    leaves = _leaves(classes, trees, f"{folder}/levels")
+    own = F.map_from_entries(F.collect_list(F.struct("tree", "node")))
+    met = leaves.where("tree >= 0").groupBy("id").agg(own.alias("own"))
+    met = met.select("id", F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.coalesce(F.try_element_at("own", t), F.lit(0))).alias("leaves"))
+    met = classes.select("id", "brief").join(met, "id", "left")
+    met = met.withColumn("leaves", F.coalesce("leaves", F.array_repeat(F.lit(0).cast("long"), trees)))
+    marked = leaves.join(met, "id")
+    _candidates(marked, low).write.parquet(f"{folder}/candidates")
+    candidates = spark.read.parquet(f"{folder}/candidates")
+    sets = _full_sets(docs, candidates.select("id").distinct(), key, text, words)
+    _links(marked.join(candidates, ["node", "id"]).join(sets, "id"), low, percent).write.parquet(f"{folder}/links")
+    groups = connected_components(spark.read.parquet(f"{folder}/links"))
 
     of_class = members.join(groups.withColumnRenamed("id", "class"), "class", "left").select("set_id", F.coalesce("component", "class").alias("component"))
     out = rows.select("id", "n_shingles", "set_id").join(of_class, "set_id", "left")
