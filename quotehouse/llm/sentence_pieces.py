@@ -21,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 from quotehouse.llm.text_batches import SLICE_BYTES, map_texts, ragged_take
 
 MARK = "▁"
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 300_000
 JOINED_WORDS = 64
 _IRREGULAR = "^ | $|  "
 
@@ -103,7 +103,7 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids",
             out[odd] = _encode(table, pa.array(runs, pa.large_list(pa.large_string())))
         return [pa.array([begin + x + end for x in out], pa.binary())]
 
-    return map_texts(docs, text, T.StructType([T.StructField(ids, T.BinaryType())]), make, keep, 4 * SLICE_BYTES)
+    return map_texts(docs, text, T.StructType([T.StructField(ids, T.BinaryType())]), make, keep, 2 * SLICE_BYTES)
 
 
 def decode(rows: DataFrame, model: bytes, ids: str = "ids", text: str = "text") -> DataFrame:

@@ -21,13 +21,12 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from quotehouse.llm.text_batches import SLICE_BYTES, map_texts, ragged_take
+from quotehouse.llm.text_batches import SLICE_BYTES, ragged_take, slices
 
 BLOCK_IDS = 1 << 16
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 400_000
 
 # Letters that Unicode normalisation leaves alone and whose lower case needs no context.
 _LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -96,25 +95,21 @@ def _table(definition: str) -> WordTable:
     return WordTable(definition)
 
 
-def encode(docs: DataFrame, definition: str, text: str = "text", ids: str = "ids", keep: list[str] | None = None) -> DataFrame:
-    """Replace each text by its ids, packed as little-endian unsigned 32-bit integers.
+def encode_texts(texts: pa.Array, definition: str) -> list[bytes]:
+    """Ids of whole texts, packed as little-endian unsigned 32-bit integers.
 
     ``definition`` is the content of a tokenizer's JSON file. Ids equal the library's own without
-    special tokens. Null texts count as empty. A kept column named like ``ids`` is replaced.
+    special tokens.
     """
-
-    def make(texts: pa.Array, _: pa.RecordBatch) -> list:
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        parts = _table(definition).ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        flat = np.frombuffer(b"".join(parts), np.uint32)
-        out, ends = ragged_take(flat, np.cumsum(lengths) - lengths, lengths, coded.indices.to_numpy())
-        stops = np.concatenate([[0], ends])[np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))] * 4
-        packed = out.tobytes()
-        return [pa.array([packed[a:b] for a, b in zip([0, *stops[:-1].tolist()], stops.tolist())], pa.binary())]
-
-    return map_texts(docs, text, T.StructType([T.StructField(ids, T.BinaryType())]), make, keep, 4 * SLICE_BYTES)
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    parts = _table(definition).ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+    lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+    flat = np.frombuffer(b"".join(parts), np.uint32)
+    out, ends = ragged_take(flat, np.cumsum(lengths) - lengths, lengths, coded.indices.to_numpy())
+    stops = np.concatenate([[0], ends])[np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))] * 4
+    packed = out.tobytes()
+    return [packed[a:b] for a, b in zip([0, *stops[:-1].tolist()], stops.tolist())]
 
 
 def pack(ids: np.ndarray) -> list[bytes]:
@@ -151,24 +146,24 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
             kinds = (pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.binary()))
             return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds)], names=names)
 
-        for batch in batches:
-            part = batch.column("part")[0].as_py() if batch.num_rows else 0
-            for key_value, ids in zip(batch.column("key").to_pylist(), batch.column("ids").to_pylist()):
+        for rows, texts in (found for batch in batches for found in slices(batch, "text", 2 * SLICE_BYTES)):
+            part = rows.column("part")[0].as_py()
+            for key_value, ids in zip(rows.column("key").to_pylist(), encode_texts(texts, definition)):
                 held.append((key_value, ids + end))
                 size += len(ids) // 4 + 1
-                if size >= 8 * BLOCK_IDS:
+                if size >= 4 * BLOCK_IDS:
                     yield row()
                     chunk, held, size = chunk + 1, [], 0
         if held:
             yield row()
 
-    encode(ordered, definition).mapInArrow(run, CHUNK_SCHEMA).write.parquet(path)
+    ordered.mapInArrow(run, CHUNK_SCHEMA).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Per document its key, ``start`` (ids of all documents before it), ``n_tokens`` and packed ids."""
     chunks = spark.read.schema(CHUNK_SCHEMA).parquet(path)
-    # One number for each chunk of about half a million ids: within parts, then across them.
+    # One number for each chunk of about a quarter of a million ids: within parts, then across them.
     sizes = chunks.select("part", "chunk", "n_ids")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = sizes.groupBy("part").agg(F.sum("n_ids").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
