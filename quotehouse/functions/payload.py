@@ -17,6 +17,7 @@ NULL_BODY = "null_body"
 INVALID_JSON = "invalid_json"
 NOT_OBJECT = "not_object"
 NO_SERIES = "no_series"
+NO_SYMBOL = "no_symbol"
 
 SERIES_SCHEMA = f"struct<`{SERIES_KEY}`: map<string,string>>"
 BAR_SCHEMA = "struct<" + ", ".join(f"`{f}`: string" for f in BAR_FIELDS) + ">"
@@ -33,21 +34,31 @@ def top_level_keys(body: Column) -> Column:
     return F.json_object_keys(body)
 
 
+def is_json(body: Column) -> Column:
+    """True when a text is exactly one valid JSON value.
+
+    The variant parser refuses loose syntax but stops after the first value; wrapped in an array,
+    text behind that value shows. Objects may repeat keys, for which the session must allow
+    duplicate variant keys (see ``session.REQUIRED_CONF``).
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.coalesce(F.try_parse_json(body).isNotNull() & alone, F.lit(False))
+
+
 def payload_reason(body: Column, required_key: str = SERIES_KEY) -> Column:
     """Why a body is rejected, or NULL when it is a JSON object holding ``required_key``.
 
     The reasons are tested in order: null_body, invalid_json, not_object, then the missing key.
-    Only rejected bodies pay for the second parse that tells invalid text from valid non-objects.
     """
     keys = top_level_keys(body)
-    valid_non_object = F.try_parse_json(body).isNotNull() & ~F.ltrim(body).startswith("{")
     return (
         F.when(body.isNull(), F.lit(NULL_BODY))
-        .when(keys.isNull(), F.when(valid_non_object, F.lit(NOT_OBJECT)).otherwise(F.lit(INVALID_JSON)))
-        .when(~F.array_contains(keys, required_key), F.lit(NO_SERIES if required_key == SERIES_KEY else "no_key"))
+        .when(~is_json(body), F.lit(INVALID_JSON))
+        .when(keys.isNull(), F.lit(NOT_OBJECT))
+        .when(~F.array_contains(keys, required_key), F.lit(NO_SERIES if required_key == SERIES_KEY else NO_SYMBOL))
     )
 
 
 def has_key(body: Column, required_key: str) -> Column:
     """True when a body is a JSON object holding ``required_key``; NULL bodies give false."""
-    return F.coalesce(F.array_contains(top_level_keys(body), required_key), F.lit(False))
+    return payload_reason(body, required_key).isNull()

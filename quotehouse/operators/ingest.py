@@ -53,9 +53,18 @@ def classify_payloads(objects: DataFrame) -> DataFrame:
     )
 
 
+def classify_landings(landings: DataFrame) -> DataFrame:
+    """Every current object, classified, without its body.
+
+    Bodies are judged where they are read, so only the narrow outcome is shuffled to find each
+    key's current landing.
+    """
+    return current_objects(classify_payloads(with_symbol(landings)).drop("body"))
+
+
 def accept_price_payloads(landings: DataFrame) -> DataFrame:
     """Every current object, accepted or rejected, with the reason and its top-level keys."""
-    classified = classify_payloads(current_payloads(landings))
+    classified = classify_landings(landings)
     return classified.select(
         "object_key", "symbol", "snapshot_date", "accepted", "reason", "top_level_keys"
     )
@@ -155,6 +164,9 @@ def _parsed_entries(entries: F.Column) -> F.Column:
         ),
     )
 
+    def first_field(at_fault):
+        return F.coalesce(*[F.when(at_fault(i), F.lit(name)) for i, name in enumerate(BAR_FIELDS)])
+
     def final(t):
         reason = (
             F.when(t["sale_date"].isNull(), F.lit(BAD_DATE))
@@ -172,21 +184,32 @@ def _parsed_entries(entries: F.Column) -> F.Column:
             F.when(ok, parse_price(t["t3"])).alias("close_price"),
             F.when(ok, parse_volume(t["t4"])).alias("volume"),
             reason.alias("reject_reason"),
+            F.when(reason == MISSING_FIELD, first_field(lambda i: t[f"t{i}"].isNull()))
+            .when(reason == BAD_NUMBER, first_field(lambda i: ~(price_text_ok if i < 4 else volume_text_ok)(t[f"t{i}"])))
+            .alias("field"),
         )
 
     return F.transform(tested, final)
 
 
-def parse_price_bars(objects: DataFrame) -> DataFrame:
+def parse_price_bars(objects: DataFrame, with_field: bool = False) -> DataFrame:
     """Flatten accepted objects into one row per distinct date key, parsing the five fields.
 
     ``objects`` holds current objects with ``object_key``, ``symbol``, ``snapshot_date``,
     ``body``. Malformed entries are kept with a ``reject_reason`` (bad_date, not_object,
-    missing_field, bad_number) and all five values NULL.
+    missing_field, bad_number) and all five values NULL; ``with_field`` adds the first ``field``
+    that is missing or no number.
     """
     accepted = objects.where(payload_reason(F.col("body")).isNull())
     keep = ["object_key", "symbol", "snapshot_date"]
-    return _with_entries(accepted, keep).select(*keep, F.inline(_parsed_entries(F.col("_entries"))))
+    parsed = _with_entries(accepted, keep).select(*keep, F.inline(_parsed_entries(F.col("_entries"))))
+    return parsed if with_field else parsed.drop("field")
+
+
+def malformed_bars(objects: DataFrame) -> DataFrame:
+    """Date entries of accepted objects that were rejected while parsing, with the field at fault."""
+    rejected = parse_price_bars(objects, with_field=True).where(F.col("reject_reason").isNotNull())
+    return rejected.select("snapshot_date", "symbol", "object_key", "date_key", "reject_reason", "field")
 
 
 def extraction_summary(landings: DataFrame, tracked: DataFrame, snapshot_date: dt.date | str) -> DataFrame:

@@ -76,6 +76,32 @@ def price_id(date_id: Column | str, company_id: Column | str) -> Column:
     return d.cast("bigint") * F.lit(PRICE_ID_SHIFT) + c.cast("bigint")
 
 
+def load_counts(bars: DataFrame, companies: DataFrame, mark: dt.date | None) -> DataFrame:
+    """What an incremental load of these bars would do, as one row; nothing is validated.
+
+    Repeated bars count as often as they are there, so a faulty batch can be audited too.
+    """
+    known = companies.select("symbol").distinct().withColumn("known", F.lit(True))
+    after = F.lit(True) if mark is None else F.col("sale_date") > F.lit(mark)
+    loads = after & F.col("known").isNotNull() & date_in_calendar("sale_date")
+    counted = bars.select("symbol", "sale_date").join(known, "symbol", "left").agg(
+        F.count(F.lit(1)).alias("rows_available"),
+        F.count_if(after).alias("rows_after_watermark"),
+        F.count_if(loads).alias("rows_loaded"),
+        F.max(F.when(loads, F.col("sale_date"))).alias("latest_loaded_date"),
+    )
+    return counted.select(
+        "rows_available",
+        F.lit(mark).cast("date").alias("watermark"),
+        "rows_after_watermark",
+        F.lit(CALENDAR_DAYS).cast("bigint").alias("calendar_rows"),
+        F.lit(companies.count()).cast("bigint").alias("company_rows"),
+        (F.col("rows_after_watermark") - F.col("rows_loaded")).alias("rows_unresolved"),
+        "rows_loaded",
+        "latest_loaded_date",
+    )
+
+
 def to_fact_rows(keyed: DataFrame, loaded_at: dt.datetime, *extra: str) -> DataFrame:
     """Fact rows in warehouse types; doubles become DECIMAL(10,2) half away from zero.
 
@@ -162,8 +188,10 @@ def lookup_failures(bars: DataFrame, companies: DataFrame) -> DataFrame:
 
 def rebuild_facts(bars: DataFrame, companies: DataFrame) -> DataFrame:
     """Fact rows (without row id and load time) for every resolvable clean bar, ignoring the
-    watermark and stored facts."""
+    watermark and stored facts. A value that DECIMAL(10,2) can't hold ends the job with its key."""
     keyed = resolve_keys(bars, companies)
+    fault = F.concat(F.lit("a price does not fit the warehouse: "), F.col("symbol"), F.lit(" "), F.col("sale_date").cast("string"))
+    keyed = keyed.withColumns({c: F.when(fits_money(c), F.col(c)).otherwise(F.raise_error(fault)) for c in MONEY_INPUTS})
     rows = to_fact_rows(keyed, dt.datetime(1970, 1, 1))
     return rows.drop("price_id", "loaded_at")
 
@@ -172,18 +200,21 @@ def watermark_discards(bars: DataFrame, companies: DataFrame, facts: DataFrame,
     """Resolvable bars on or before the watermark that the strict load never stores as landed.
 
     ``late``: no stored fact has the bar's key. ``revised``: stored facts exist but none equals
-    the bar's rounded prices and volume (NULL equal to NULL). Bars equal to a stored row drop.
+    the bar's rounded prices and volume (NULL equal to NULL). Bars equal to a stored row drop; a
+    price too large for the warehouse equals none.
     """
     if mark is None:
         return bars.limit(0).select("symbol", "sale_date", F.lit(None).cast("string").alias("status"), "close_price")
     keyed = resolve_keys(bars.where(F.col("sale_date") <= F.lit(mark)), companies)
+    prices = ("open_price", "high_price", "low_price", "close_price")
     landed = keyed.select(
         "symbol",
         "sale_date",
         "date_id",
         "company_id",
         "close_price",
-        *[to_money(c).alias(f"_b_{c}") for c in ("open_price", "high_price", "low_price", "close_price")],
+        *[F.when(fits_money(c), to_money(c)).alias(f"_b_{c}") for c in prices],
+        functools.reduce(lambda a, b: a & b, [fits_money(c) for c in prices]).alias("_fits"),
         F.col("volume").alias("_b_volume"),
     )
     stored = facts.where(F.col("date_id") <= (mark - dt.date(2019, 12, 31)).days).select(
@@ -197,7 +228,8 @@ def watermark_discards(bars: DataFrame, companies: DataFrame, facts: DataFrame,
         F.lit(True).alias("_stored"),
     )
     same = (
-        F.col("_b_open_price").eqNullSafe(F.col("open_price"))
+        F.col("_fits")
+        & F.col("_b_open_price").eqNullSafe(F.col("open_price"))
         & F.col("_b_high_price").eqNullSafe(F.col("high_price"))
         & F.col("_b_low_price").eqNullSafe(F.col("low_price"))
         & F.col("_b_close_price").eqNullSafe(F.col("s_close"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotehouse.functions.calendar import (
@@ -342,6 +342,27 @@ def _duck_mean(x: str, places: int) -> str:
     )
 
 
+def price_trends(facts: DataFrame, companies: DataFrame) -> DataFrame:
+    """Closing prices per company and day with the change from the day before and moving averages.
+
+    Of several rows for one company and day, that with the smallest id counts. Sums are exact
+    decimals; a company's own history is the largest group that a task orders.
+    """
+    once = facts.where(date_id_in_calendar("date_id") & F.col("close_price").isNotNull()).groupBy("company_id", "date_id")
+    closes = once.agg(F.min_by("close_price", "price_id").alias("close_price")).join(companies.select("company_id", "symbol"), "company_id")
+    order = Window.partitionBy("company_id").orderBy("date_id")
+
+    def average(days: int):
+        recent = order.rowsBetween(1 - days, 0)
+        return F.sum("close_price").over(recent).cast("double") / F.count(F.lit(1)).over(recent)
+
+    trends = closes.withColumns({"previous_close": F.lag("close_price").over(order), "average_20": average(20), "average_50": average(50)})
+    change = (100 * (F.col("close_price") - F.col("previous_close"))).cast("double")
+    before = F.nullif(F.col("previous_close").cast("double"), F.lit(0.0))
+    return trends.select("company_id", "symbol", date_of("date_id").alias("date"), "close_price", "previous_close", F.try_divide(change, before).alias("change_pct"), "average_20", "average_50")
+
+
+
 _DUCK_MILLIONS = "CAST(round(CAST(sum(f.volume) AS DECIMAL(38,0)) / 1000000, 2) AS DOUBLE)"
 _DUCK_STAR = (
     "FROM price_facts f JOIN company_dim c ON f.company_id = c.company_id "

@@ -113,7 +113,7 @@ def catch_up_daily_snapshots(
         if name.startswith("snapshot="):
             dst = f"{processed_root.rstrip('/')}/processed/{name.split('=', 1)[1]}"
             if not files.exists(spark, dst):
-                files.rename(spark, f"{csv_tmp}/{name}", dst)
+                files.publish(spark, f"{csv_tmp}/{name}", dst)
 
     # Small per-run facts for the driver: files, parseable bars, and per resolved day a flag.
     runs = {
@@ -175,7 +175,7 @@ def catch_up_daily_snapshots(
         if status == "loaded":
             src = f"{batches_tmp}/snapshot={day.isoformat()}"
             if files.exists(spark, src):
-                files.rename(spark, src, warehouse.path(FACTS, f"batch=daily-{day.isoformat()}-{run_id}"))
+                files.publish(spark, src, warehouse.path(FACTS, f"batch=daily-{day.isoformat()}-{run_id}"))
             warehouse.record_run(JOB, day.isoformat(), status=status)
         else:
             warehouse.record_run(JOB, day.isoformat(), status=status, error=error)

@@ -128,16 +128,27 @@ def bar_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_snapshot_symbols(spark: SparkSession, root: str) -> DataFrame:
     """Per snapshot day, tracked symbols whose payload is missing or rejected."""
-    classified = ingest.classify_payloads(ingest.current_payloads(_t(spark, root, "price_payloads")))
+    classified = ingest.classify_landings(_t(spark, root, "price_payloads"))
     return ingest.missing_snapshot_symbols(classified, _t(spark, root, "tracked_symbols"))
 
 
 def approx_symbols_per_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct symbols with an accepted payload per snapshot day."""
-    classified = ingest.classify_payloads(ingest.current_payloads(_t(spark, root, "price_payloads")))
+    classified = ingest.classify_landings(_t(spark, root, "price_payloads"))
     return ingest.approx_symbols_per_snapshot(classified)
 
 
+def rejected_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Company overview fetches of setup and refresh runs that lack a symbol, with the reason."""
+    first = profiles.skipped_profiles(_t(spark, root, "company_profiles"), "company_profiles")
+    return first.unionByName(profiles.skipped_profiles(_t(spark, root, "profile_refreshes"), "profile_refreshes", "refresh_id"))
+
+
+def price_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Every company's closing prices with daily change and 20-day and 50-day averages."""
+    return reports.price_trends(_facts(spark, root), _companies(spark, root))
+
+
 # -- jobs that write ------------------------------------------------------------------------
 
 
@@ -149,6 +160,13 @@ def transform_snapshot(spark: SparkSession, root: str, snapshot_date=DEFAULT_SNA
     return bars
 
 
+def malformed_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Write every snapshot's rejected date entries to the quarantine and read it back."""
+    store = f"{new_run_folder(spark, 'malformed_bars')}/quarantine"
+    found = ingest.malformed_bars(ingest.current_payloads(_t(spark, root, "price_payloads")))
+    return landing.replace_snapshots(spark, found, store)
+
+
 def load_snapshot(spark: SparkSession, root: str, snapshot_date=DEFAULT_STAGED_SNAPSHOT) -> DataFrame:
     """Load one staged snapshot after the watermark; returns the appended fact rows."""
     wh, _ = _warehouse(spark, root, "load_snapshot")
@@ -167,26 +185,8 @@ def load_snapshot_missing_keys(spark: SparkSession, root: str, snapshot_date=DEF
 
 def load_audit(spark: SparkSession, root: str, snapshot_date=DEFAULT_STAGED_SNAPSHOT) -> DataFrame:
     """The audit of one staged snapshot's incremental load, computed before anything is appended."""
-    wh, _ = _warehouse(spark, root, "load_audit")
     bars = staging.read_staged_snapshot(_t(spark, root, "staged_price_lines"), snapshot_date)
-    audit = jobs.plan_load(wh, bars).audit
-    return spark.createDataFrame(
-        [tuple(audit[k] for k in AUDIT_COLUMNS)],
-        "rows_available bigint, watermark date, rows_after_watermark bigint, calendar_rows bigint, "
-        "company_rows bigint, rows_unresolved bigint, rows_loaded bigint, latest_loaded_date date",
-    )
-
-
-AUDIT_COLUMNS = (
-    "rows_available",
-    "watermark",
-    "rows_after_watermark",
-    "calendar_rows",
-    "company_rows",
-    "rows_unresolved",
-    "rows_loaded",
-    "latest_loaded_date",
-)
+    return loading.load_counts(bars, _companies(spark, root), loading.watermark_of(_facts(spark, root)))
 
 
 def backfill_staged_snapshots(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ REQUIRED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",  # price responses can repeat a date key
 }
 
 
@@ -27,6 +28,7 @@ def build_session(master: str | None = None, app_name: str = "quotehouse", **con
 
 
 def apply_required_conf(spark: SparkSession) -> None:
+    """Give a caller's own session the settings that results depend on."""
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
 

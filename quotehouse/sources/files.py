@@ -28,6 +28,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def publish(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a finished folder to its final place, or fail if the store refuses."""
+    if not rename(spark, src, dst):
+        raise OSError(f"could not move {src} to {dst}")
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder, or an empty list when it does not exist."""
     fs, p = _fs(spark, path)

@@ -37,7 +37,7 @@ def current_objects(landings: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("landed_at", "landing_id")).alias("w"))
         .select("object_key", F.col("w.landing_id").alias("landing_id"))
     )
-    return landings.join(winners.hint("shuffle_hash"), ["object_key", "landing_id"], "left_semi")
+    return landings.join(winners, ["object_key", "landing_id"], "left_semi")
 
 
 def with_symbol(objects: DataFrame) -> DataFrame:
@@ -83,6 +83,13 @@ def land_raw_payloads(
     return read_landed(spark, root, day)
 
 
+def replace_snapshots(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
+    """Write rows by ``snapshot_date``, replacing what the store has of those snapshots; read all back."""
+    with _dynamic_overwrite(spark):
+        rows.write.mode("overwrite").partitionBy("snapshot_date").parquet(root)
+    return spark.read.schema(rows.schema).parquet(root).select(*rows.columns)
+
+
 def read_landed(spark: SparkSession, root: str, snapshot_date: dt.date | str) -> DataFrame:
     """Objects stored by :func:`land_raw_payloads` for one snapshot date.
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotehouse.session import apply_required_conf
+
 INPUT_TABLES = (
     "price_payloads",
     "company_profiles",
@@ -11,6 +13,7 @@ INPUT_TABLES = (
     "company_dim",
     "price_facts",
     "staged_price_lines",
+    "profile_refreshes",
 )
 
 
@@ -19,5 +22,6 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One table stored as ``{root}/{name}.parquet``."""
+    """One table stored as ``{root}/{name}.parquet``, in a session with the required settings."""
+    apply_required_conf(spark)
     return spark.read.parquet(table_path(root, name))

@@ -7,8 +7,9 @@ file once, and progress is kept in the query's checkpoint. Every micro-batch is
 * the first landing of each object key (earliest ``landed_at``, then smaller ``landing_id``)
   counts; keys already seen by an earlier batch are dropped by an anti join against a table of
   seen keys, which lives next to the outputs rather than in executor memory;
-* outputs of batch ``n`` are published once under the epoch id ``n``; a batch replayed after a
-  restart finds its outputs and publishes nothing twice.
+* outputs of batch ``n`` are published once under the stream's own id and ``n``; a batch replayed
+  after a restart finds its outputs and publishes nothing twice, while a stream with a new
+  checkpoint has a new id and loads whatever is new.
 
 Two jobs use this: fact ingestion (clean, resolve, insert only new fact keys) and running
 acceptance counts per snapshot day.
@@ -17,6 +18,7 @@ acceptance counts per snapshot day.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,20 +56,33 @@ def first_landings(batch: DataFrame) -> DataFrame:
     return batch.join(firsts.hint("shuffle_hash"), ["object_key", "landing_id"], "left_semi")
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id of the stream that a checkpoint belongs to, made with the checkpoint."""
+    path = f"{checkpoint.rstrip('/')}/quotehouse-stream-id"
+    if not files.exists(spark, path):
+        files.write_text(spark, path, uuid.uuid4().hex)
+    return files.read_text(spark, path).strip()
+
+
 class SeenKeys:
-    """Object keys taken by earlier batches, one published folder per epoch."""
+    """Object keys taken by earlier batches, one published folder per stream and epoch."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, stream: str = "stream"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.stream = stream
         files.mkdirs(spark, self.root)
 
+    def label(self, epoch: int) -> str:
+        return f"{self.stream}-{epoch:012d}"
+
     def _folder(self, epoch: int) -> str:
-        return f"{self.root}/epoch={epoch:012d}"
+        return f"{self.root}/batch={self.label(epoch)}"
 
     def before(self, epoch: int) -> DataFrame | None:
-        names = [n for n in files.list_names(self.spark, self.root) if n.startswith("epoch=")]
-        earlier = [f"{self.root}/{n}" for n in names if int(n.split("=")[1]) < epoch]
+        names = [n for n in files.list_names(self.spark, self.root) if n.startswith("batch=")]
+        own = f"batch={self.stream}-"
+        earlier = [f"{self.root}/{n}" for n in names if not n.startswith(own) or int(n.removeprefix(own)) < epoch]
         if not earlier:
             return None
         return self.spark.read.schema("object_key string, snapshot_date date").parquet(*earlier)
@@ -78,9 +93,9 @@ class SeenKeys:
     def publish(self, epoch: int, keys: DataFrame, staging: str) -> None:
         if self.published(epoch):
             return
-        tmp = f"{staging}/seen-{epoch:012d}"
+        tmp = f"{staging}/seen-{self.label(epoch)}"
         keys.select("object_key", "snapshot_date").write.mode("overwrite").parquet(tmp)
-        files.rename(self.spark, tmp, self._folder(epoch))
+        files.publish(self.spark, tmp, self._folder(epoch))
 
 
 def new_first_landings(batch: DataFrame, seen: SeenKeys, epoch: int) -> DataFrame:
@@ -105,9 +120,9 @@ def ingest_batch(warehouse: Warehouse, seen: SeenKeys, batch: DataFrame, epoch:
     appended when its key is in the calendar and the company dimension and no stored fact (or
     earlier batch) holds it. The batch is validated before its single commit.
     """
-    label = f"stream-{epoch:012d}"
+    label = f"stream-{seen.label(epoch)}"
     spark = warehouse.spark
-    staging = warehouse.path("_staging", f"stream-{epoch:012d}")
+    staging = warehouse.path("_staging", label)
     fresh = new_first_landings(batch, seen, epoch)
     fresh_path = f"{staging}/landings"
     fresh.write.mode("overwrite").parquet(fresh_path)
@@ -120,7 +135,7 @@ def ingest_batch(warehouse: Warehouse, seen: SeenKeys, batch: DataFrame, epoch:
         keyed = loading.resolve_keys(clean, warehouse.companies())
         facts = warehouse.facts()
         new = loading.without_stored_keys(keyed, facts)
-        _, staged = warehouse.stage(new, f"stream-{epoch:012d}")
+        _, staged = warehouse.stage(new, label)
         loading.raise_on_problems(loading.batch_problems(staged, facts), f"stream batch {epoch}")
         rows = loading.to_fact_rows(staged, loaded_at or dt.datetime.now(dt.timezone.utc))
         warehouse.commit(FACTS, rows, label, sort_by=("date_id", "company_id"))
@@ -131,7 +146,7 @@ def start_fact_ingestion(
     landings: DataFrame, warehouse: Warehouse, checkpoint: str, available_now: bool = True
 ):
     """Start the fact ingestion stream over a landing stream; returns the StreamingQuery."""
-    seen = SeenKeys(warehouse.spark, warehouse.path("_stream", "fact_ingest_seen"))
+    seen = SeenKeys(warehouse.spark, warehouse.path("_stream", "fact_ingest_seen"), stream_id(warehouse.spark, checkpoint))
     writer = landings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda df, epoch: ingest_batch(warehouse, seen, df, int(epoch))
     )
@@ -141,8 +156,8 @@ def start_fact_ingestion(
 
 def acceptance_batch(spark: SparkSession, out_root: str, seen: SeenKeys, batch: DataFrame, epoch: int) -> None:
     """Count one micro-batch's new first landings per snapshot day: received and accepted."""
-    final = f"{out_root}/epoch={epoch:012d}"
-    staging = f"{out_root}/_staging/{epoch:012d}"
+    final = f"{out_root}/batch={seen.label(epoch)}"
+    staging = f"{out_root}/_staging/{seen.label(epoch)}"
     fresh = new_first_landings(batch, seen, epoch)
     fresh_path = f"{staging}/landings"
     fresh.select("object_key", "snapshot_date", "body").write.mode("overwrite").parquet(fresh_path)
@@ -153,7 +168,7 @@ def acceptance_batch(spark: SparkSession, out_root: str, seen: SeenKeys, batch:
         )
         tmp = f"{staging}/counts"
         counts.write.mode("overwrite").parquet(tmp)
-        files.rename(spark, tmp, final)
+        files.publish(spark, tmp, final)
     seen.publish(epoch, landed, staging)
 
 
@@ -161,7 +176,7 @@ def start_acceptance_counts(landings: DataFrame, out_root: str, checkpoint: str,
     """Start the running acceptance counts stream; results accumulate under ``out_root``."""
     spark = landings.sparkSession
     files.mkdirs(spark, out_root)
-    seen = SeenKeys(spark, f"{out_root}/_seen")
+    seen = SeenKeys(spark, f"{out_root}/_seen", stream_id(spark, checkpoint))
     writer = landings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda df, epoch: acceptance_batch(spark, out_root, seen, df, int(epoch))
     )
@@ -171,7 +186,7 @@ def start_acceptance_counts(landings: DataFrame, out_root: str, checkpoint: str,
 
 def acceptance_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """The running counts so far: per snapshot day, received, accepted and rejected payloads."""
-    names = [n for n in files.list_names(spark, out_root) if n.startswith("epoch=")]
+    names = [n for n in files.list_names(spark, out_root) if n.startswith("batch=")]
     schema = "snapshot_date date, received bigint, accepted bigint"
     if not names:
         parts = spark.createDataFrame([], schema)

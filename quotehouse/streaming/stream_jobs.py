@@ -1,7 +1,7 @@
 """Runnable streaming jobs over a folder of input tables.
 
-The landing table file of the folder is the stream's input (new files dropped beside it would
-be picked up by later triggers). Each run keeps its checkpoint and outputs in a fresh folder
+The landing table of the folder, a file or a folder of files, is the stream's input; files that
+arrive in it later are picked up by later triggers. Each run keeps its checkpoint and outputs in a fresh folder
 under the session's shared checkpoint folder and stops once all available files are processed.
 """
 
@@ -16,11 +16,8 @@ from quotehouse.streaming import ingest
 
 
 def _landing_files(spark: SparkSession, root: str) -> DataFrame:
-    return (
-        spark.readStream.schema(ingest.LANDING_SCHEMA)
-        .option("pathGlobFilter", "price_payloads.parquet")
-        .parquet(root)
-    )
+    # A pattern, as the source takes a plain path for a folder.
+    return ingest.landing_stream(spark, f"{root.rstrip('/')}/price_payloads.parque[t]")
 
 
 def ingest_new_snapshots_stream(spark: SparkSession, root: str) -> DataFrame:
