@@ -36,14 +36,17 @@ def _learn(marked: DataFrame) -> tuple[dict[str, float], list[tuple[str, list[fl
     """Log priors and, for the most telling marks, log probabilities by domain (smoothed counts)."""
     domains = {row.label: row["count"] for row in marked.groupBy("label").count().collect()}
     names = sorted(domains)
+    if not names:
+        return {}, [], []
     found = marked.select("label", F.explode(F.array_distinct(F.concat("words", F.array("symbols")))).alias("mark"))
     counts = found.groupBy("mark").agg(*[F.count_if(F.col("label") == F.lit(name)).alias(f"n{i}") for i, name in enumerate(names)])
     # Chances of seeing the mark, drawn to its mean so that rare marks tell little.
     seen = [F.col(f"n{i}") / domains[name] for i, name in enumerate(names)]
-    mean = sum(seen, F.lit(0.0)) / max(len(names), 1)
+    mean = sum(seen) / len(names)
     chance = [(F.col(f"n{i}") + SHRINK * mean + 1e-3) / (domains[name] + SHRINK + 2e-3) for i, name in enumerate(names)]
     # How much a mark tells about the domain: the spread of its probabilities.
-    tells = sum((p * F.log(p / mean) + (1 - p) * F.log((1 - p) / (1 - mean)) for p in chance), F.lit(0.0))
+    average = sum(chance) / len(names)
+    tells = sum(p * F.log(p / average) + (1 - p) * F.log((1 - p) / (1 - average)) for p in chance)
     best = counts.select("mark", F.array(*chance).alias("p"), tells.alias("tells")).where(F.greatest(*chance, F.lit(0.0)) >= LIFT * F.least(*chance, F.lit(1.0))).orderBy(F.desc("tells"), "mark").limit(VOCABULARY).collect()
     total = sum(domains.values())
     return {name: float(np.log(domains[name] / total)) for name in names}, [(row.mark, [float(x) for x in row.p]) for row in best], names
