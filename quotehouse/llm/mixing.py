@@ -135,5 +135,6 @@ def mix(docs: DataFrame, rates: DataFrame, key: str = "doc_id") -> DataFrame:
     """Each document as often as its rate says; a hash of the key settles the fraction."""
     place = F.pmod(F.xxhash64(F.col(key), F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
     copies = F.floor(F.col("rate") + place).cast("int")
-    chosen = docs.join(rates.select(key, copies.alias("_copies")).where("_copies > 0").dropDuplicates([key]), key)
+    # Rates are as many as documents: one plan for all sizes, without a broadcast.
+    chosen = docs.join(rates.select(key, copies.alias("_copies")).where("_copies > 0").dropDuplicates([key]).hint("merge"), key)
     return chosen.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)

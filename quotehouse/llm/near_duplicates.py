@@ -184,7 +184,8 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, key: str, text: str, words: i
     def make(texts: pa.Array, _: pa.RecordBatch) -> list:
         return [pa.array([s.view(np.int64) for s in shingle_sets(texts, words)], pa.list_(pa.int64()))]
 
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(wanted, "id").dropDuplicates(["id"])
+    # The wanted ids grow with the corpus: one plan for all sizes, without a broadcast.
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(wanted.hint("merge"), "id").dropDuplicates(["id"])
     return map_texts(texts, "text", T.StructType([T.StructField("set", T.ArrayType(T.LongType()))]), make)
 
 
