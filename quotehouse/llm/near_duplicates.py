@@ -26,6 +26,7 @@ from quotehouse.session import new_run_folder
 TOKENS = 128
 NODE_SIZE = 1000
 DEPTH = 40
+FILTER_WORDS = 1 << 20  # 64-bit words of the filter that keeps rows without a use out of shuffles
 
 _A = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _B = mix(np.arange(1001, TOKENS + 1001, dtype=np.uint64)).astype(np.uint32)
@@ -80,14 +81,29 @@ def sketches(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
     return map_texts(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "text", T.StructType([T.StructField(*f) for f in fields]), make)
 
 
+def _mostly_wanted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows whose id is in ``wanted``, and a few others: a filter to put before a join.
+
+    Every wanted id sets one bit of a table that holds ``FILTER_WORDS`` words at most, so it can be
+    broadcast at any size of the input.
+    """
+    word = F.pmod(F.xxhash64("id"), F.lit(FILTER_WORDS))
+    bit = F.pmod(F.xxhash64("id", F.lit("bit")), F.lit(64)).cast("int")
+    bits = wanted.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+    return rows.withColumn("_word", word).join(F.broadcast(bits), "_word").where(F.getbit("_bits", bit) == 1).drop("_word", "_bits")
+
+
 def _branch(node: Column, tokens: Column) -> Column:
     """The child that a set goes to: its minwise token at the place that the node selects."""
     place = F.pmod(F.xxhash64(node, F.lit("place")), F.lit(TOKENS)).cast("int")
     return F.xxhash64(node, tokens.substr(4 * place + 1, F.lit(4)))
 
 
-def _leaves(classes: DataFrame, trees: int, folder: str) -> DataFrame:
-    """(tree, node, id): small nodes with at least two classes, from all trees."""
+def _leaves(classes: DataFrame, rows: DataFrame, trees: int, folder: str) -> DataFrame:
+    """(tree, node, id): small nodes with at least two classes, from all trees.
+
+    ``rows`` holds the tokens of all documents.
+    """
     spark = classes.sparkSession
     roots = F.posexplode(F.transform(F.sequence(F.lit(1), F.lit(trees)), lambda t: _branch(F.xxhash64(t), F.col("tokens"))))
     level, leaves, depth = classes.select("id", roots.alias("tree", "node")), None, 0
@@ -106,7 +122,8 @@ def _leaves(classes: DataFrame, trees: int, folder: str) -> DataFrame:
             pair = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.xxhash64("node", F.least(own, other), F.greatest(own, other)))
             return leaves.union(large.select(F.lit(-1), F.explode(pair), "id"))
         depth += 1
-        level = large.select("tree", "node", "id").join(classes.select("id", "tokens"), "id").select("id", "tree", _branch(F.col("node"), F.col("tokens")).alias("node"))
+        tokens = _mostly_wanted(rows.select("id", "tokens"), large).dropDuplicates(["id"]).hint("merge")
+        level = large.select("tree", "node", "id").join(tokens, "id").select("id", "tree", _branch(F.col("node"), F.col("tokens")).alias("node"))
 
 
 def _likely_pairs(rows: pa.RecordBatch, low: float) -> list[tuple[float, int, int]]:
@@ -184,8 +201,9 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, key: str, text: str, words: i
     def make(texts: pa.Array, _: pa.RecordBatch) -> list:
         return [pa.array([s.view(np.int64) for s in shingle_sets(texts, words)], pa.list_(pa.int64()))]
 
-    # The wanted ids grow with the corpus: one plan for all sizes, without a broadcast.
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(wanted.hint("merge"), "id").dropDuplicates(["id"])
+    # The wanted ids grow with the corpus: one plan for all sizes, without a broadcast of them.
+    texts = _mostly_wanted(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), wanted)
+    texts = texts.join(wanted.hint("merge"), "id").dropDuplicates(["id"])
     return map_texts(texts, "text", T.StructType([T.StructField("set", T.ArrayType(T.LongType()))]), make)
 
 
@@ -212,12 +230,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     spread = math.sqrt(similarity * (1 - similarity) / TOKENS)
     low = similarity - 4.5 * spread
     trees = trees_for(recall, similarity)
-    leaves = _leaves(classes, trees, f"{folder}/levels")
-    own = F.map_from_entries(F.collect_list(F.struct("tree", "node")))
-    met = leaves.where("tree >= 0").groupBy("id").agg(own.alias("own"))
+    leaves = _leaves(classes, rows, trees, f"{folder}/levels")
+    own = F.map_from_entries(F.collect_list(F.when(F.col("tree") >= 0, F.struct("tree", "node"))))
+    met = leaves.groupBy("id").agg(own.alias("own"))
     met = met.select("id", F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.coalesce(F.try_element_at("own", t), F.lit(0))).alias("leaves"))
-    met = classes.select("id", "brief").join(met, "id", "left")
-    met = met.withColumn("leaves", F.coalesce("leaves", F.array_repeat(F.lit(0).cast("long"), trees)))
+    met = met.join(rows.select("id", "brief").dropDuplicates(["id"]), "id")
     marked = leaves.join(met, "id")
     _candidates(marked, low).write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
