@@ -15,6 +15,7 @@ from quotehouse.functions.calendar import CALENDAR_END, CALENDAR_START, date_id_
 from quotehouse.operators.integrity import COMPANY_LENGTH_LIMITS
 from quotehouse.operators.profiles import project_company_profiles
 
+NUMBER_GROUPS = 1024
 COMPANY_COLUMNS = ("company_id", "symbol", "company_name", "sector", "industry", "exchange", "country", "currency")
 
 
@@ -58,21 +59,30 @@ def first_profile_per_symbol(profiles: DataFrame) -> DataFrame:
     return best.select("symbol", *[F.col("p")[a].alias(a) for a in attrs])
 
 
+def number_rows(rows: DataFrame, key: str, number: str, first: int) -> DataFrame:
+    """Add ``number``: ``first``, ``first + 1`` and so on, over rows with distinct keys.
+
+    Rows are numbered within groups by a hash of the key, and a group starts where the one before
+    it ends. Only the group sizes, ``NUMBER_GROUPS`` at most, pass through one task.
+    """
+    rows = rows.withColumn("_group", F.pmod(F.xxhash64(key), F.lit(NUMBER_GROUPS)))
+    sizes = rows.groupBy("_group").count()
+    starts = sizes.select("_group", (F.sum("count").over(Window.orderBy("_group")) - F.col("count")).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_group").orderBy(key)) - 1
+    numbered = rows.withColumn("_place", place).join(F.broadcast(starts), "_group")
+    return numbered.withColumn(number, (F.lit(first) + F.col("_start") + F.col("_place")).cast("bigint")).drop("_group", "_start", "_place")
+
+
 def new_companies(profiles: DataFrame, existing: DataFrame) -> DataFrame:
     """Companies from accepted overviews whose symbol the dimension lacks, with fresh ids.
 
-    Symbols compare exactly. New ids continue after the largest existing id, numbered in symbol
-    order; the numbering window sees only the new symbols, a set bounded by the listed
-    companies rather than by the price data.
+    Symbols compare exactly. New ids continue after the largest existing id.
     """
     candidates = first_profile_per_symbol(profiles).join(
         existing.select("symbol"), "symbol", "left_anti"
     )
     base = existing.agg(F.max("company_id")).first()[0] or 0
-    return candidates.select(
-        (F.lit(base) + F.row_number().over(Window.orderBy("symbol"))).cast("bigint").alias("company_id"),
-        *[c for c in COMPANY_COLUMNS if c != "company_id"],
-    )
+    return number_rows(candidates, "symbol", "company_id", base + 1).select(*COMPANY_COLUMNS)
 
 
 def company_violations(rows: DataFrame) -> DataFrame:

@@ -192,16 +192,16 @@ def _parsed_entries(entries: F.Column) -> F.Column:
     return F.transform(tested, final)
 
 
-def parse_price_bars(objects: DataFrame, with_field: bool = False) -> DataFrame:
+def parse_price_bars(objects: DataFrame, with_field: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Flatten accepted objects into one row per distinct date key, parsing the five fields.
 
     ``objects`` holds current objects with ``object_key``, ``symbol``, ``snapshot_date``,
     ``body``. Malformed entries are kept with a ``reject_reason`` (bad_date, not_object,
     missing_field, bad_number) and all five values NULL; ``with_field`` adds the first ``field``
-    that is missing or no number.
+    that is missing or no number, and ``keep`` names further columns of the objects to keep.
     """
     accepted = objects.where(payload_reason(F.col("body")).isNull())
-    keep = ["object_key", "symbol", "snapshot_date"]
+    keep = ["object_key", "symbol", "snapshot_date", *keep]
     parsed = _with_entries(accepted, keep).select(*keep, F.inline(_parsed_entries(F.col("_entries"))))
     return parsed if with_field else parsed.drop("field")
 

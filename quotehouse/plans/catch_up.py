@@ -6,12 +6,12 @@ itself and the latest day that run loaded. So the whole chain can be computed se
 
 1. one pass parses and cleans every snapshot's tracked payloads (the transform of each run) and
    lands the accepted payloads, partitioned by snapshot date and symbol;
-2. a small summary per (snapshot, trading day) - whether resolvable bars exist and whether any
-   breaks a value rule - is brought to the driver; its size is bounded by days, not by bars;
+2. two dates per snapshot are brought to the driver: its latest resolvable day, and the latest day
+   on which a value breaks a rule;
 3. the driver walks the snapshots in order, deciding which runs succeed and the watermark each
    starts from, exactly as the sequential runs would;
-4. one write produces every run's fact rows as a batch per snapshot; the batches are published in
-   date order, each with its ledger record, so a restart resumes after the last published run.
+4. one batch holds every run's fact rows and appears as a whole; the ledger then records each run
+   with its counts, so a restart takes up the snapshots that are not recorded.
 
 Each snapshot's processed CSV is written in the same pass as the fact rows' source.
 """
@@ -29,8 +29,10 @@ from quotehouse.functions.numeric import fits_money
 from quotehouse.operators import loading
 from quotehouse.operators.cleaning import BAR_COLUMNS, first_bar_per_day, valid_bars, with_measures
 from quotehouse.operators.ingest import current_payloads, classify_payloads, parse_price_bars, restrict_to_universe
+from quotehouse.plans.jobs import RUN_COUNTS
 from quotehouse.sources import files
 from quotehouse.sources.landing import _dynamic_overwrite
+from quotehouse.sources.staging import processed_folder, write_processed_csv
 from quotehouse.sources.warehouse import FACTS, Warehouse
 
 JOB = "daily_etl"
@@ -108,75 +110,67 @@ def catch_up_daily_snapshots(
 
     # Processed CSV of every snapshot, one folder per day named as the daily job names it.
     csv_tmp = f"{work}/processed-{run_id}"
-    keyed.select("snapshot", *BAR_COLUMNS).write.partitionBy("snapshot").option("header", True).csv(csv_tmp)
+    by_day = keyed.select("snapshot", *BAR_COLUMNS).repartitionByRange("snapshot", "symbol")
+    by_day.write.partitionBy("snapshot").option("header", True).csv(csv_tmp)
     for name in files.list_names(spark, csv_tmp):
         if name.startswith("snapshot="):
-            dst = f"{processed_root.rstrip('/')}/processed/{name.split('=', 1)[1]}"
-            if not files.exists(spark, dst):
+            day = name.split("=", 1)[1]
+            dst = processed_folder(processed_root, day)
+            if files.exists(spark, dst):  # left by an earlier attempt
+                write_processed_csv(keyed.where(F.col("snapshot") == F.lit(day).cast("date")), processed_root, day)
+            else:
                 files.publish(spark, f"{csv_tmp}/{name}", dst)
 
-    # Small per-run facts for the driver: files, parseable bars, and per resolved day a flag.
-    runs = {
-        r["snapshot_date"]: r
-        for r in classified.groupBy("snapshot_date").agg(
-            F.count(F.lit(1)).alias("files"), F.count_if("accepted").alias("accepted")
-        ).collect()
+    # One small row per snapshot for the driver.
+    accepted = classified.groupBy("snapshot_date").agg(F.count_if("accepted").alias("n")).collect()
+    parsed_ok = parsed.groupBy("snapshot_date").agg(F.count_if(F.col("reject_reason").isNull()).alias("n")).collect()
+    accepted, parsed_ok = ({r["snapshot_date"]: r["n"] for r in rows} for rows in (accepted, parsed_ok))
+    latest = {
+        r["snapshot"]: (r["latest"], r["misfit"])
+        for r in keyed.where("resolved")
+        .groupBy("snapshot")
+        .agg(F.max("sale_date").alias("latest"), F.max(F.when(~F.col("fit"), F.col("sale_date"))).alias("misfit"))
+        .collect()
     }
-    parsed_ok = {
-        r["snapshot_date"]: r["ok"]
-        for r in parsed.groupBy("snapshot_date").agg(F.count_if(F.col("reject_reason").isNull()).alias("ok")).collect()
-    }
-    days = {}
-    for r in (
-        keyed.where("resolved").groupBy("snapshot", "sale_date")
-        .agg(F.min(F.col("fit").cast("int")).alias("fit")).collect()
-    ):
-        days.setdefault(r["snapshot"], []).append((r["sale_date"], bool(r["fit"])))
-
-    all_days = sorted(r[0] for r in landings.select("snapshot_date").distinct().collect())
+
+    days = sorted(r[0] for r in landings.select("snapshot_date").distinct().collect() if r[0].isoformat() not in done)
     mark = loading.watermark_of(facts)
-    plan = []  # (snapshot, watermark it starts from) of successful runs
-    outcome = {}
-    for day in all_days:
-        key = day.isoformat()
-        if key in done:
-            continue
-        if not runs.get(day) or not runs[day]["files"]:
-            outcome[day] = ("failed", f"no tracked raw objects stored for snapshot {day}")
-            continue
-        if not parsed_ok.get(day):
-            outcome[day] = ("failed", f"snapshot {day}: not one bar parses")
-            continue
-        fresh = [(d, ok) for d, ok in days.get(day, []) if mark is None or d > mark]
-        if not all(ok for _, ok in fresh):
-            outcome[day] = ("failed", f"snapshot {day}: a value does not fit DECIMAL(10,2) or a row id is taken")
-            continue
-        plan.append((day, mark))
-        outcome[day] = ("loaded", None)
-        if fresh:
-            latest = max(d for d, _ in fresh)
-            mark = latest if mark is None else max(mark, latest)
-
-    if plan:
-        starts = spark.createDataFrame(plan, "snapshot date, start_mark date")
-        rows = keyed.where("resolved").join(F.broadcast(starts), "snapshot").where(
-            F.col("start_mark").isNull() | (F.col("sale_date") > F.col("start_mark"))
+    starts, errors = {}, {}
+    for day in days:
+        starts[day] = mark
+        newest, misfit = latest.get(day, (None, None))
+        if day not in accepted:
+            errors[day] = f"no tracked raw objects stored for snapshot {day}"
+        elif not parsed_ok.get(day):
+            errors[day] = f"snapshot {day}: not one bar parses"
+        elif misfit is not None and (mark is None or misfit > mark):
+            errors[day] = f"snapshot {day}: a value does not fit DECIMAL(10,2) or a row id is taken"
+        elif newest is not None:
+            mark = newest if mark is None else max(mark, newest)
+    if not days:
+        return warehouse.appended_facts()
+
+    plan = spark.createDataFrame([(day, start, day in errors) for day, start in starts.items()], "snapshot date, start_mark date, failed boolean")
+    after = F.col("start_mark").isNull() | (F.col("sale_date") > F.col("start_mark"))
+    judged = keyed.join(F.broadcast(plan), "snapshot").withColumn("after", after)
+    loads = F.col("after") & F.col("resolved") & ~F.col("failed")
+    counts = {
+        r["snapshot"]: r
+        for r in judged.groupBy("snapshot")
+        .agg(
+            F.count(F.lit(1)).alias("rows_available"),
+            F.count_if("after").alias("rows_after_watermark"),
+            F.count_if(F.col("after") & ~F.col("resolved")).alias("rows_unresolved"),
+            F.count_if(loads).alias("rows_loaded"),
         )
+        .collect()
+    }
+    if any(r["rows_loaded"] for r in counts.values()):
         loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        fact_rows = loading.to_fact_rows(rows, loaded_at, "snapshot")
-        batches_tmp = warehouse.path("_staging", f"catch-up-{run_id}")
-        fact_rows.repartition("snapshot").sortWithinPartitions("date_id", "company_id").write.partitionBy(
-            "snapshot"
-        ).option("compression", "zstd").parquet(batches_tmp)
-    for day in all_days:
-        if day not in outcome:
-            continue
-        status, error = outcome[day]
-        if status == "loaded":
-            src = f"{batches_tmp}/snapshot={day.isoformat()}"
-            if files.exists(spark, src):
-                files.publish(spark, src, warehouse.path(FACTS, f"batch=daily-{day.isoformat()}-{run_id}"))
-            warehouse.record_run(JOB, day.isoformat(), status=status)
-        else:
-            warehouse.record_run(JOB, day.isoformat(), status=status, error=error)
+        fact_rows = loading.to_fact_rows(judged.where(loads), loaded_at)
+        warehouse.commit(FACTS, fact_rows, f"catch-up-{run_id}", sort_by=("date_id", "company_id"), known_nonempty=True)
+    for day in days:
+        found = {c: counts[day][c] if day in counts else 0 for c in RUN_COUNTS}
+        status = "failed" if day in errors else "loaded" if found["rows_loaded"] else "nothing new"
+        warehouse.record_run(JOB, day.isoformat(), status=status, watermark=starts[day], error=errors.get(day), **found)
     return warehouse.appended_facts()

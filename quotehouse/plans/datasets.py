@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotehouse.operators import cleaning, ingest, integrity, loading, profiles, reports
-from quotehouse.plans import catch_up, jobs
+from quotehouse.plans import catch_up, jobs, upkeep
 from quotehouse.session import new_run_folder
 from quotehouse.sources import landing, staging
 from quotehouse.sources.tables import read_table
@@ -211,13 +211,9 @@ def run_daily_etl(spark: SparkSession, root: str, snapshot_date=DEFAULT_SNAPSHOT
     return rows
 
 
-def replay_daily_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """The daily job's effect for every landed snapshot in order; returns all rows appended.
-
-    Uses the set-wise catch-up, which gives the same rows as one daily run per snapshot.
-    """
-    wh, run = _warehouse(spark, root, "replay")
-    return catch_up.catch_up_daily_snapshots(
+def _caught_up(spark: SparkSession, root: str, job: str) -> tuple[Warehouse, DataFrame]:
+    wh, run = _warehouse(spark, root, job)
+    return wh, catch_up.catch_up_daily_snapshots(
         spark,
         _t(spark, root, "price_payloads"),
         _t(spark, root, "tracked_symbols"),
@@ -228,6 +224,40 @@ def replay_daily_snapshots(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def replay_daily_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The daily job's effect for every landed snapshot in order; returns all rows appended.
+
+    Uses the set-wise catch-up, which gives the same rows as one daily run per snapshot.
+    """
+    return _caught_up(spark, root, "replay")[1]
+
+
+def daily_run_log(spark: SparkSession, root: str) -> DataFrame:
+    """Run the daily job's catch-up and return its log: outcome, counts and error per snapshot."""
+    return jobs.daily_run_log(_caught_up(spark, root, "run_log")[0])
+
+
+def create_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """A new warehouse from fetched overviews and all landed prices; returns facts with attributes."""
+    wh = Warehouse(spark, f"{new_run_folder(spark, 'create_warehouse')}/warehouse")
+    return upkeep.create_warehouse(wh, _t(spark, root, "company_profiles"), _t(spark, root, "price_payloads"))
+
+
+def merge_landed_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the facts in line with all landed prices; returns inserted and updated keys."""
+    return upkeep.merge_landed_prices(_warehouse(spark, root, "merge")[0], _t(spark, root, "price_payloads"))
+
+
+def refresh_company_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the companies up to date with refreshed overviews; returns the whole dimension."""
+    return upkeep.refresh_companies(_warehouse(spark, root, "refresh")[0], _t(spark, root, "profile_refreshes"))
+
+
+def compact_fact_table(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite the facts by trading year, each row id once; returns the table read back."""
+    return upkeep.compact_facts(_warehouse(spark, root, "compact")[0])
+
+
 def load_dim_company(spark: SparkSession, root: str) -> DataFrame:
     """Companies added to the dimension from fetched overviews."""
     wh, _ = _warehouse(spark, root, "load_dim_company")

@@ -19,6 +19,7 @@ from quotehouse.operators import loading
 from quotehouse.operators.cleaning import clean_bars
 from quotehouse.operators.dimensions import build_dim_date, company_violations, new_companies
 from quotehouse.operators.ingest import current_payloads, classify_payloads, parse_price_bars, restrict_to_universe
+from quotehouse.operators.profiles import skipped_profiles
 from quotehouse.sources.landing import MissingInputError, land_raw_payloads, read_landed
 from quotehouse.sources.staging import (
     read_processed_csv,
@@ -29,6 +30,9 @@ from quotehouse.sources.staging import (
 from quotehouse.sources.warehouse import COMPANIES, COMPANY_SCHEMA, FACT_SCHEMA, FACTS, Warehouse
 
 
+RUN_COUNTS = ("rows_available", "rows_after_watermark", "rows_unresolved", "rows_loaded")
+
+
 class NoParseableBarsError(RuntimeError):
     """A snapshot has payloads, but not one date entry of them parses."""
 
@@ -302,26 +306,51 @@ def replay_daily_snapshots(
             )
             if report["latest_loaded_date"] is not None:
                 mark = max(d for d in (mark, report["latest_loaded_date"]) if d is not None)
-            warehouse.record_run("daily_etl", key, status="loaded", rows=report["rows_loaded"])
+            counts = {c: report[c] for c in RUN_COUNTS}
+            status = "loaded" if report["rows_loaded"] else "nothing new"
+            warehouse.record_run("daily_etl", key, status=status, watermark=report["watermark"], **counts)
         except (NoParseableBarsError, MissingInputError, loading.LoadValidationError) as exc:
             warehouse.record_run("daily_etl", key, status="failed", error=str(exc))
     return warehouse.appended_facts()
 
 
+def daily_run_log(warehouse: Warehouse) -> DataFrame:
+    """Outcome, watermark, row counts and error of every recorded daily run, one row per snapshot."""
+    rows = [
+        (
+            dt.date.fromisoformat(key),
+            run["status"],
+            dt.date.fromisoformat(run["watermark"]) if run.get("watermark") else None,
+            *[int(run.get(c) or 0) for c in RUN_COUNTS],
+            run.get("error"),
+        )
+        for key, run in warehouse.runs("daily_etl").items()
+    ]
+    counts = ", ".join(f"{c} bigint" for c in RUN_COUNTS)
+    return warehouse.spark.createDataFrame(rows, f"snapshot_date date, status string, watermark date, {counts}, error string")
+
+
+def raise_on_violations(warehouse: Warehouse, broken: DataFrame) -> None:
+    """End a company load that breaks rules; all violations are kept as a report, a few are named."""
+    if broken.isEmpty():
+        return
+    path = warehouse.write_report("company_violations", broken)
+    report = warehouse.spark.read.parquet(path)
+    some = "; ".join(f"{r['symbol']!r}: {', '.join(r['violations'])}" for r in report.limit(5).collect())
+    raise loading.LoadValidationError(f"companies not written; {report.count()} rows break a rule (all in {path}), such as {some}")
+
+
 def load_dim_company(warehouse: Warehouse, profiles: DataFrame, label: str | None = None) -> DataFrame:
     """Insert companies from accepted overviews whose symbol the dimension lacks.
 
     The new rows are staged and checked (symbol present, text lengths within limits) before one
-    all-or-nothing commit; a rerun adds nothing. Returns the inserted rows.
+    all-or-nothing commit; a rerun adds nothing. Returns the inserted rows. Overviews without a
+    symbol are listed in the warehouse's ``skipped_profiles`` report.
     """
+    warehouse.write_report("skipped_profiles", skipped_profiles(profiles, "company_profiles"))
     new = new_companies(profiles, warehouse.companies())
     _, staged = warehouse.stage(new, "companies")
-    broken = company_violations(staged).limit(20).collect()
-    if broken:
-        raise loading.LoadValidationError(
-            "company batch not written; violations: "
-            + "; ".join(f"{r['symbol']!r}: {', '.join(r['violations'])}" for r in broken)
-        )
+    raise_on_violations(warehouse, company_violations(staged))
     label = label or f"{_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     path = warehouse.commit(COMPANIES, staged, label, sort_by=("symbol",))
     if path is None:

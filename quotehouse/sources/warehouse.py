@@ -4,13 +4,18 @@ A warehouse has a root folder of its own and may start from existing tables writ
 (read-only here). Each append writes a new batch folder: rows are first written to a staging
 folder, validated there, and published with a single folder rename, so readers either see the
 whole batch or none of it. A failed or abandoned batch leaves only staging files, which readers
-never list. A small ledger of completed runs lets sequences of loads resume after a restart.
+never list. A table can also be replaced as a whole: the new version has a folder of its own, and
+readers switch to it once its record is in place. A small ledger of completed runs lets sequences of
+loads resume after a restart. One job writes to a warehouse at a time.
 
 Layout under the root::
 
     fact_stock_prices/batch=<label>/part-*.parquet
     dim_company/batch=<label>/part-*.parquet
     dim_date/part-*.parquet
+    _versions/<table>/<id>/...      a replaced table
+    _current/<table>/<number>.json  its record: the folder, and the batches that it took in
+    _reports/<name>/<id>/...
     _staging/<id>/...
     _ledger/<job>/<key>.json
 """
@@ -68,9 +73,17 @@ class Warehouse:
         return "/".join([self.root, *parts])
 
     def _own(self, table: str, schema: str) -> DataFrame | None:
-        if not files.list_names(self.spark, self.path(table)):
+        taken = set(self._version(table).get("batches", []))
+        names = files.list_names(self.spark, self.path(table))
+        left = [self.path(table, name) for name in names if name not in taken]
+        if not left:
             return None
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        return self.spark.read.schema(schema).parquet(*(left if taken else [self.path(table)]))
+
+    def _version(self, table: str) -> dict:
+        """The record of the version that last replaced a table; empty if none did."""
+        names = files.list_names(self.spark, self.path("_current", table))
+        return json.loads(files.read_text(self.spark, self.path("_current", table, names[-1]))) if names else {}
 
     def _union(self, base: DataFrame | None, table: str, schema: str) -> DataFrame:
         parts = [_typed(d, schema) for d in (base, self._own(table, schema)) if d is not None]
@@ -82,15 +95,19 @@ class Warehouse:
         return out
 
     def facts(self) -> DataFrame:
-        """The fact table: existing rows plus every committed batch."""
-        return self._union(self.base_facts, FACTS, FACT_SCHEMA)
+        """The fact table: existing rows, or what replaced them, plus every batch since."""
+        return self._union(self._base(FACTS, self.base_facts, FACT_SCHEMA), FACTS, FACT_SCHEMA)
+
+    def _base(self, table: str, given: DataFrame | None, schema: str) -> DataFrame | None:
+        version = self._version(table)
+        return self.spark.read.schema(schema).parquet(self.path(version["path"])) if version else given
 
     def appended_facts(self) -> DataFrame:
-        """Only the fact rows committed under this root."""
+        """Only the fact rows committed under this root since the table was last replaced."""
         return self._union(None, FACTS, FACT_SCHEMA)
 
     def companies(self) -> DataFrame:
-        return self._union(self.base_companies, COMPANIES, COMPANY_SCHEMA)
+        return self._union(self._base(COMPANIES, self.base_companies, COMPANY_SCHEMA), COMPANIES, COMPANY_SCHEMA)
 
     def calendar(self) -> DataFrame | None:
         if not files.list_names(self.spark, self.path(CALENDAR)):
@@ -129,6 +146,30 @@ class Warehouse:
             raise RuntimeError(f"could not publish batch {final}")
         return final
 
+    def create_tables(self) -> None:
+        """Give company and fact table their column types before a first load; existing tables stay."""
+        for table, schema in ((FACTS, FACT_SCHEMA), (COMPANIES, COMPANY_SCHEMA)):
+            if not files.list_names(self.spark, self.path(table)):
+                self.spark.createDataFrame([], schema).write.parquet(self.path(table, "batch=columns"))
+
+    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
+        """Put ``rows`` in place of all that ``table`` holds, all or nothing; returns their folder."""
+        batches = files.list_names(self.spark, self.path(table))
+        name = f"_versions/{table}/{uuid.uuid4().hex}"
+        writer = rows.write.option("compression", "zstd")
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(self.path(name))
+        record = self.path("_staging", f"{uuid.uuid4().hex}.json")
+        files.write_text(self.spark, record, json.dumps({"path": name, "batches": batches}))
+        number = len(files.list_names(self.spark, self.path("_current", table)))
+        files.publish(self.spark, record, self.path("_current", table, f"{number:08d}.json"))
+        return self.path(name)
+
+    def write_report(self, name: str, rows: DataFrame) -> str:
+        """Keep a table of findings of one run beside the warehouse's tables; returns its folder."""
+        path = self.path("_reports", name, uuid.uuid4().hex)
+        rows.write.parquet(path)
+        return path
+
     def read_batch(self, table: str, label: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table, f"batch={label}"))
 
