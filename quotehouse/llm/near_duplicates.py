@@ -5,6 +5,10 @@ joined: independent trees branch them again and again by selected minwise tokens
 tend to stay in one node while others part. Nodes small enough are compared exhaustively on
 sketches, and every link is confirmed on the full sets. Tasks return links that join groups, never
 all pairs of a group.
+
+Nodes that stay large are crowds. Samples of a crowd are compared first, which joins the members of
+a large group of near copies. What is left are pairs across the groups of a crowd; all of them are
+looked at, while a crowd that is one group by then needs no more work.
 """
 
 from __future__ import annotations
@@ -25,7 +29,10 @@ from quotehouse.session import new_run_folder
 
 TOKENS = 128
 NODE_SIZE = 1000
-DEPTH = 40
+LEVELS = 2  # branchings before a large node counts as a crowd
+FORKS = 3  # ways that a crowd branches at once, so that similar sets hardly ever part in all of them
+FORK_LEVELS = 4
+COPIES = 12  # crowds whose rows need no more copies than this are compared in blocks at once
 FILTER_WORDS = 1 << 20  # 64-bit words of the filter that keeps rows without a use out of shuffles
 
 _A = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
@@ -99,15 +106,19 @@ def _branch(node: Column, tokens: Column) -> Column:
     return F.xxhash64(node, tokens.substr(4 * place + 1, F.lit(4)))
 
 
-def _leaves(classes: DataFrame, rows: DataFrame, trees: int, folder: str) -> DataFrame:
-    """(tree, node, id): small nodes with at least two classes, from all trees.
+def _leaves(classes: DataFrame, rows: DataFrame, trees: int, folder: str) -> tuple[DataFrame, DataFrame | None]:
+    """(tree, node, id) of the nodes to compare, from all trees, and (node, id) of the crowds.
 
-    ``rows`` holds the tokens of all documents.
+    ``rows`` holds the tokens of all documents. Of a crowd, blocks are compared that share some
+    members, the hubs; a hub has tree -1 in the blocks of others.
     """
     spark = classes.sparkSession
     roots = F.posexplode(F.transform(F.sequence(F.lit(1), F.lit(trees)), lambda t: _branch(F.xxhash64(t), F.col("tokens"))))
-    level, leaves, depth = classes.select("id", roots.alias("tree", "node")), None, 0
-    while True:
+    level, leaves = classes.select("id", roots.alias("tree", "node")), None
+    for depth in range(LEVELS):
+        if depth:
+            tokens = _mostly_wanted(rows.select("id", "tokens"), large).dropDuplicates(["id"]).hint("merge")
+            level = large.select("tree", "node", "id").join(tokens, "id").select("id", "tree", _branch(F.col("node"), F.col("tokens")).alias("node"))
         sizes = level.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         level.join(sizes, "node").write.parquet(f"{folder}/level={depth}")
         level = spark.read.parquet(f"{folder}/level={depth}")
@@ -115,15 +126,50 @@ def _leaves(classes: DataFrame, rows: DataFrame, trees: int, folder: str) -> Dat
         small = small.select("tree", "node", "id")
         leaves = small if leaves is None else leaves.union(small)
         if large.isEmpty():
-            return leaves
-        if depth == DEPTH:  # sets too alike to part: compare blocks of the node with each other
-            blocks = F.ceil(F.col("size") * 2 / NODE_SIZE).cast("int")
-            own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-            pair = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.xxhash64("node", F.least(own, other), F.greatest(own, other)))
-            return leaves.union(large.select(F.lit(-1), F.explode(pair), "id"))
-        depth += 1
+            return leaves, None
+    # A power of two, so that most members share their block in every tree and are compared once.
+    blocks = F.pow(F.lit(2), F.ceil(F.log2(F.col("size") / NODE_SIZE))).cast("int")
+    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    hub = F.pmod(F.xxhash64("id", F.lit("hub")), F.col("size")) < max(1, NODE_SIZE // 10)
+    places = F.when(hub, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))
+    placed = large.select("tree", "node", "id", own.alias("own"), F.explode(places).alias("block"))
+    placed = placed.select(F.when(F.col("block") == F.col("own"), F.col("tree")).otherwise(-1).alias("tree"), F.xxhash64("node", "block").alias("node"), "id")
+    return leaves.union(placed), large.select("node", "id")
+
+
+def _across_groups(crowds: DataFrame, rows: DataFrame, folder: str) -> DataFrame | None:
+    """(node, id, component) of nodes in which members of a crowd meet those of its other groups.
+
+    ``crowds`` has the same columns. Nodes of one group are dropped at every level. The others are
+    compared in blocks, those of the largest group only with those of the rest; if that takes many
+    copies, the node branches first.
+    """
+    spark = crowds.sparkSession
+    level, leaves = crowds, None
+    for depth in range(FORK_LEVELS + 1):
+        groups = level.groupBy("node", "component").agg(F.count("*").alias("n"))
+        sizes = groups.groupBy("node").agg(F.sum("n").alias("size"), F.max("n").alias("most"), F.max_by("component", F.struct("n", "component")).alias("main"))
+        # Few rows: a crowd has over NODE_SIZE members, and only its branches may have less.
+        level.join(F.broadcast(sizes.where("most < size")), "node").write.parquet(f"{folder}/crowds={depth}")
+        level = spark.read.parquet(f"{folder}/crowds={depth}")
+        rest, half = F.col("size") - F.col("most"), NODE_SIZE / 2
+        first, last = F.ceil(rest / half).cast("int"), F.ceil(F.col("most") / half).cast("int")  # blocks of the rest, then of the largest group
+        copies = (F.col("most") * first + rest * (first + last)) / F.col("size")
+        whole = F.col("size") <= NODE_SIZE
+        ready = whole | (copies <= COPIES) | F.lit(depth == FORK_LEVELS)
+        is_main = F.col("component") == F.col("main")
+        own = F.when(is_main, first + F.pmod(F.xxhash64("id"), last)).otherwise(F.pmod(F.xxhash64("id"), first)).cast("int")
+        others = F.sequence(F.lit(0), F.when(is_main, first).otherwise(first + last) - 1)
+        pairs = F.transform(others, lambda other: F.xxhash64("node", F.least(own, other), F.greatest(own, other)))
+        found = level.where(ready).select(F.explode(F.when(whole, F.array("node")).otherwise(pairs)).alias("node"), "id", "component")
+        leaves = found if leaves is None else leaves.union(found)
+        large = level.where(~ready)
+        if large.isEmpty():
+            break
         tokens = _mostly_wanted(rows.select("id", "tokens"), large).dropDuplicates(["id"]).hint("merge")
-        level = large.select("tree", "node", "id").join(tokens, "id").select("id", "tree", _branch(F.col("node"), F.col("tokens")).alias("node"))
+        forks = F.array(*[_branch(F.xxhash64("node", F.lit(fork)), F.col("tokens")) for fork in range(FORKS)])
+        level = large.select("node", "id", "component").join(tokens, "id").select(F.explode(forks).alias("node"), "id", "component")
+    return None if leaves.isEmpty() else leaves
 
 
 def _likely_pairs(rows: pa.RecordBatch, low: float) -> list[tuple[float, int, int]]:
@@ -132,7 +178,7 @@ def _likely_pairs(rows: pa.RecordBatch, low: float) -> list[tuple[float, int, in
     A pair that also shares the leaf of an earlier tree is left to that one.
     """
     marks = np.frombuffer(b"".join(rows.column("brief").to_pylist()), np.uint8).reshape(-1, TOKENS)
-    met = np.stack(rows.column("leaves").to_numpy(zero_copy_only=False))[:, : max(0, rows.column("tree")[0].as_py())]
+    met = np.stack(rows.column("leaves").to_numpy(zero_copy_only=False))[:, : max(0, rows.column("tree").to_numpy().max())]
     found = []
     for i in range(len(marks) - 1):
         share = (np.count_nonzero(marks[i + 1 :] == marks[i], axis=1) / TOKENS - 1 / 256) / (1 - 1 / 256)
@@ -207,9 +253,15 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, key: str, text: str, words: i
     return map_texts(texts, "text", T.StructType([T.StructField("set", T.ArrayType(T.LongType()))]), make)
 
 
-def trees_for(recall: float, similarity: float, levels: int = 2) -> int:
-    """Trees after which a pair at the similarity has met in a leaf with probability ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**levels))
+def trees_for(recall: float, similarity: float) -> int:
+    """Trees after which a pair at the similarity has met in a leaf with probability ``recall``.
+
+    The pair has to stay together in all levels, and then in one fork at least of each level of a crowd.
+    """
+    parted = 0.0
+    for _ in range(FORK_LEVELS):
+        parted = (1 - similarity * (1 - parted)) ** FORKS
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**LEVELS * (1 - parted)))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80, recall: float = 0.999999) -> DataFrame:
@@ -230,17 +282,28 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     spread = math.sqrt(similarity * (1 - similarity) / TOKENS)
     low = similarity - 4.5 * spread
     trees = trees_for(recall, similarity)
-    leaves = _leaves(classes, rows, trees, f"{folder}/levels")
+    briefs = rows.select("id", "brief").dropDuplicates(["id"])
+
+    def linked(marked: DataFrame, name: str) -> DataFrame:
+        _candidates(marked, low).write.parquet(f"{folder}/{name}/candidates")
+        candidates = spark.read.parquet(f"{folder}/{name}/candidates")
+        sets = _full_sets(docs, candidates.select("id").distinct(), key, text, words)
+        _links(marked.join(candidates, ["node", "id"]).join(sets, "id"), low, percent).write.parquet(f"{folder}/{name}/links")
+        return spark.read.parquet(f"{folder}/{name}/links")
+
+    leaves, crowds = _leaves(classes, rows, trees, f"{folder}/levels")
     own = F.map_from_entries(F.collect_list(F.when(F.col("tree") >= 0, F.struct("tree", "node"))))
     met = leaves.groupBy("id").agg(own.alias("own"))
     met = met.select("id", F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.coalesce(F.try_element_at("own", t), F.lit(0))).alias("leaves"))
-    met = met.join(rows.select("id", "brief").dropDuplicates(["id"]), "id")
-    marked = leaves.join(met, "id")
-    _candidates(marked, low).write.parquet(f"{folder}/candidates")
-    candidates = spark.read.parquet(f"{folder}/candidates")
-    sets = _full_sets(docs, candidates.select("id").distinct(), key, text, words)
-    _links(marked.join(candidates, ["node", "id"]).join(sets, "id"), low, percent).write.parquet(f"{folder}/links")
-    groups = connected_components(spark.read.parquet(f"{folder}/links"))
+    groups = connected_components(linked(leaves.join(met.join(briefs, "id"), "id"), "nodes"))
+    if crowds is not None:
+        named = crowds.join(groups, "id", "left").select("node", "id", F.coalesce("component", "id").alias("component"))
+        across = _across_groups(named, rows, f"{folder}/levels")
+        if across is not None:
+            # Members of one group count as met, so that only pairs across groups are compared.
+            marked = across.select(F.lit(1).alias("tree"), "node", "id", F.array("component").alias("leaves")).join(briefs, "id")
+            more = linked(marked, "crowds")
+            groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
     of_class = members.join(groups.withColumnRenamed("id", "class"), "class", "left").select("set_id", F.coalesce("component", "class").alias("component"))
     out = rows.select("id", "n_shingles", "set_id").join(of_class, "set_id", "left")

@@ -98,6 +98,18 @@ def test_near_duplicates_against_all_pairs(spark, monkeypatch):
     assert near_duplicates.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_near_duplicates_in_a_large_group(spark):
+    # Made-up pages of one template, each with its own name and number: any two share 83 % of their union.
+    chance, words = random.Random(6), words_of("abcdefgh", 400)
+    page = [chance.choice(words) for _ in range(66)]
+    pages = [[f"name{i}", *page[:30], f"number{i}", *page[30:]] for i in range(5000)]
+    # With another word changed, a page is near its original (86 %) but none of the others (71 %).
+    changed = [[*pages[i][:15], f"changed{i}", *pages[i][16:]] for i in range(0, 5000, 100)]
+    texts = [" ".join(text) for text in pages + changed]
+    got = near_duplicates.near_duplicates(documents(spark, texts))
+    assert [r.doc_id for r in got.where("component != 0").collect()] == []
+
+
 def test_quality_model(spark):
     chance, words = random.Random(2), words_of("abcdefgh")
     good = [prose(chance, words, 60) for _ in range(120)]
