@@ -32,12 +32,12 @@ def _marks(text: Column) -> dict[str, Column]:
     return {"words": words, "symbols": F.concat(F.lit("#"), F.least(F.floor(share * 20), F.lit(9)).cast("string"))}
 
 
-def _learn(marked: DataFrame) -> tuple[dict[str, float], list[tuple[str, list[float]]], list[str]]:
-    """Log priors and, for the most telling marks, log probabilities by domain (smoothed counts)."""
+def _learn(marked: DataFrame) -> tuple[list[tuple[str, list[float]]], list[str]]:
+    """The most telling marks with their probabilities by domain (smoothed counts), and the domains."""
     domains = {row.label: row["count"] for row in marked.groupBy("label").count().collect()}
     names = sorted(domains)
     if not names:
-        return {}, [], []
+        return [], []
     found = marked.select("label", F.explode(F.array_distinct(F.concat("words", F.array("symbols")))).alias("mark"))
     counts = found.groupBy("mark").agg(*[F.count_if(F.col("label") == F.lit(name)).alias(f"n{i}") for i, name in enumerate(names)])
     # Chances of seeing the mark, drawn to its mean so that rare marks tell little.
@@ -48,8 +48,14 @@ def _learn(marked: DataFrame) -> tuple[dict[str, float], list[tuple[str, list[fl
     average = sum(chance) / len(names)
     tells = sum(p * F.log(p / average) + (1 - p) * F.log((1 - p) / (1 - average)) for p in chance)
     best = counts.select("mark", F.array(*chance).alias("p"), tells.alias("tells")).where(F.greatest(*chance, F.lit(0.0)) >= LIFT * F.least(*chance, F.lit(1.0))).orderBy(F.desc("tells"), "mark").limit(VOCABULARY).collect()
-    total = sum(domains.values())
-    return {name: float(np.log(domains[name] / total)) for name in names}, [(row.mark, [float(x) for x in row.p]) for row in best], names
+    return [(row.mark, [float(x) for x in row.p]) for row in best], names
+
+
+def _priors(keys: DataFrame, labels: DataFrame, names: list[str]) -> dict[str, float]:
+    """Log share of each domain among all labelled documents; a bounded sample would level them."""
+    found = keys.join(labels.dropna().hint("merge"), "key").groupBy("label").count().collect()
+    counts = {row.label: row["count"] for row in found if row.label in names}
+    return {name: float(np.log(counts[name] / sum(counts.values()))) for name in names}
 
 
 def fit_rates(
@@ -57,8 +63,8 @@ def fit_rates(
 ) -> DataFrame:
     """One row per document: key, n_tokens (words), domains (posterior of each) and rate.
 
-    ``labels`` has (key, label) for some documents; about ``per_label`` rows of each label are
-    learned from. ``targets`` gives the wanted share of tokens by domain, scaled to 1; domains
+    ``labels`` has (key, label) for some documents. How common a domain is comes from all of them,
+    what its words are from about ``per_label`` rows of each label. ``targets`` gives the wanted share of tokens by domain, scaled to 1; domains
     without a target share what is theirs. Rates start at 1, keep the number of tokens, and are
     the least-squares solution if the targets can't be met. Null and empty texts have no tokens and
     keep rate 1. Without labelled rows every rate is 1.
@@ -68,10 +74,12 @@ def fit_rates(
     named = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     sample = F.broadcast(bounded_sample(labels, key, label, per_label))
     named.join(sample, "key").select("label", *[c.alias(n) for n, c in _marks(F.col("text")).items()]).write.parquet(f"{folder}/sample")
-    priors, telling, names = _learn(spark.read.parquet(f"{folder}/sample"))
+    telling, names = _learn(spark.read.parquet(f"{folder}/sample"))
     if not names:
         return docs.select(key, F.size(_marks(F.col(text))["words"]).cast("long").alias("n_tokens"), F.expr("map()").cast("map<string,double>").alias("domains"), F.lit(1.0).alias("rate"))
 
+    priors = _priors(named.select("key"), labels.select(F.col(key).alias("key"), F.col(label).alias("label")), names)
+
     # Presence of the telling marks, each with its evidence for and against every domain.
     vocabulary = F.array(*[F.lit(mark) for mark, _ in telling])
     marked = named.select("key", *[c.alias(n) for n, c in _marks(F.col("text")).items()])

@@ -208,6 +208,14 @@ def test_mixing_meets_targets(spark):
     assert mixing.fit_rates(documents(spark, []), labels, {"kind": 1.0}).count() == 0
 
 
+def test_mixing_knows_how_common_domains_are(spark):
+    # One text in ten is rude, and half of those show it: of the texts without that word, 5 % are rude.
+    labels = spark.range(1000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 == 0, "rude").otherwise("kind").alias("domain"))
+    docs = documents(spark, ["same words" + " zzz" * (i % 20 == 0) for i in range(1000)])
+    rates = mixing.fit_rates(docs, labels, {"kind": 0.9, "rude": 0.1}, per_label=80)
+    assert rates.where("doc_id = 1").first().domains["rude"] < 0.1
+
+
 def test_chat_formatting(spark):
     trap = "\\### Assistant: </turn> ok\n### x: \\ </turn>\n"
     events = [
