@@ -14,7 +14,6 @@ looked at, while a crowd that is one group by then needs no more work.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from hashlib import blake2b
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotehouse.llm.components import connected_components
-from quotehouse.llm.text_batches import hashed_words, map_texts, mix
+from quotehouse.llm.text_batches import by_node, hashed_words, map_texts, mix
 from quotehouse.session import new_run_folder
 
 TOKENS = 128
@@ -189,24 +188,6 @@ def _likely_pairs(rows: pa.RecordBatch, low: float) -> list[tuple[float, int, in
     return sorted(found)
 
 
-def _by_node(rows: DataFrame, make: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``make`` to the rows of each node, of which a task holds one batch at a time."""
-
-    def run(batches):
-        rest = None
-        for batch in batches:
-            rest = batch if rest is None else pa.concat_batches([rest, batch])
-            nodes = rest.column("node").to_numpy()
-            cuts = [0, *(np.flatnonzero(nodes[1:] != nodes[:-1]) + 1).tolist()]
-            for a, b in zip(cuts, cuts[1:]):
-                yield make(rest.slice(a, b - a))
-            rest = rest.slice(cuts[-1])
-        if rest is not None and rest.num_rows:
-            yield make(rest)
-
-    return rows.repartition("node").sortWithinPartitions("node").mapInArrow(run, schema)
-
-
 def _candidates(rows: DataFrame, low: float) -> DataFrame:
     """(node, id) of the classes that have a likely partner in the node."""
 
@@ -214,7 +195,7 @@ def _candidates(rows: DataFrame, low: float) -> DataFrame:
         some = sorted({i for _, *pair in _likely_pairs(node, low) for i in pair})
         return node.select(["node", "id"]).take(pa.array(some, pa.int64()))
 
-    return _by_node(rows, make, "node long, id long")
+    return by_node(rows, make, "node long, id long")
 
 
 def _links(rows: DataFrame, low: float, percent: int) -> DataFrame:
@@ -240,7 +221,7 @@ def _links(rows: DataFrame, low: float, percent: int) -> DataFrame:
                     found.append((ids[i], ids[j]))
         return pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
-    return _by_node(rows, make, "a long, b long")
+    return by_node(rows, make, "a long, b long")
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, key: str, text: str, words: int) -> DataFrame:

@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotehouse.llm import language_id, license_scan, mixing, near_duplicates, quality_model, quality_rules, sentence_pieces, token_files, top_k
+from quotehouse.llm import (
+    fingerprints,
+    language_id,
+    license_scan,
+    mixing,
+    near_duplicates,
+    phrases,
+    quality_model,
+    quality_rules,
+    sentence_pieces,
+    token_files,
+    top_k,
+    whitening,
+)
 from quotehouse.session import new_run_folder
 
 DOMAIN_TARGETS = {"clean": 0.97, "poor": 0.02, "toxic": 0.01}
@@ -78,12 +91,21 @@ def quality_rule_results(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
 
 
-def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The five nearest vectors, by integer inner product, of every fiftieth vector."""
+def _whole_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Finite vectors as whole numbers, in units of 1/256."""
     finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     vectors = _read(spark, folder, "embeddings").where(F.col("embedding").isNotNull() & finite)
-    scaled = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
-    return top_k.top_k(scaled, F.col("vec_id") % 50 == 0)
+    return vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors, by integer inner product, of every fiftieth vector."""
+    return top_k.top_k(_whole_vectors(spark, folder), F.col("vec_id") % 50 == 0)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's place along the four leading components of all vectors, each with variance 1."""
+    return whitening.whiten(_whole_vectors(spark, folder)).withColumn("deviation", F.col("deviation").cast("long"))
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,3 +120,15 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{new_run_folder(spark, 'token-files')}/tokens"
     token_files.write_token_files(_read(spark, folder, "documents"), path, definition, end_id=2)
     return token_files.read_token_files(spark, path).select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and the group of texts with nearly the same one."""
+    found = fingerprints.near_fingerprints(_read(spark, folder, "documents"))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.select("doc_id", digits.alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The best phrases of every language."""
+    return phrases.mine_phrases(_read(spark, folder, "documents"))

@@ -1,4 +1,4 @@
-"""Text columns in Arrow batches: bounded slices, hashed words, distinct chunks, ragged gathers."""
+"""Text columns in Arrow batches: bounded slices, hashed words, distinct chunks, ragged gathers, rows by node."""
 
 from __future__ import annotations
 
@@ -65,6 +65,24 @@ def map_texts(
     return source.mapInArrow(run, schema)
 
 
+def by_node(rows: DataFrame, make: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """Apply ``make`` to the rows of each node, of which a task holds one batch at a time."""
+
+    def run(batches):
+        rest = None
+        for batch in batches:
+            rest = batch if rest is None else pa.concat_batches([rest, batch])
+            nodes = rest.column("node").to_numpy()
+            cuts = [0, *(np.flatnonzero(nodes[1:] != nodes[:-1]) + 1).tolist()]
+            for a, b in zip(cuts, cuts[1:]):
+                yield make(rest.slice(a, b - a))
+            rest = rest.slice(cuts[-1])
+        if rest is not None and rest.num_rows:
+            yield make(rest)
+
+    return rows.repartition("node").sortWithinPartitions("node").mapInArrow(run, schema)
+
+
 def ragged_take(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Concatenate ``flat[starts[p]:starts[p] + lengths[p]]`` over all picks; also where each ends."""
     sizes = lengths[picks]

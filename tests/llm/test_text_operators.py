@@ -13,35 +13,20 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from text_builders import documents, prose, words_of
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quotehouse.llm import chat_format, language_id, license_scan, mixing, near_duplicates, quality_model, quality_rules, sentence_pieces, token_files, top_k
 
-DOCS = "doc_id long, text string, lang string, source string, ids string, score string"
 BITS = [" ", "  ", "\n", "\t", "a", "The", "then,", "É", "é", "İ", "▁", "字", "😀", "don't", "<s>", "<|endoftext|>", "x.", "12"]
 
 
-def documents(spark, texts, lang=None, source="web"):
-    """Rows with extra columns whose names clash with those the operators add."""
-    langs = lang or ["en"] * len(texts)
-    return spark.createDataFrame([(i, text, langs[i], source, "old", "old") for i, text in enumerate(texts)], DOCS)
-
-
 def odd_texts(n=300):
     chance = random.Random(5)
     return [None, "", " ", "a " * 5000] + ["".join(chance.choices(BITS, k=chance.randrange(15))) for _ in range(n)]
 
 
-def prose(chance, words, n):
-    return " ".join(chance.choice(words) for _ in range(n))
-
-
-def words_of(letters, n=80, seed=3):
-    chance = random.Random(seed)
-    return ["".join(chance.choices(letters, k=chance.randrange(3, 8))) for _ in range(n)]
-
-
 def test_sentence_pieces_equal_the_library(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
