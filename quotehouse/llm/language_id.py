@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotehouse.llm.sampling import bounded_sample
-from quotehouse.llm.text_batches import SLICE_BYTES, map_texts
+from quotehouse.llm.text_batches import map_texts
 
 DIMENSIONS = 1024
 GRAM = 3
@@ -93,14 +93,18 @@ class Profiles:
         return np.clip(dots / np.maximum(lengths, 1e-9)[:, None], 0, 1)
 
 
+def _labelled(docs: DataFrame, key: str, text: str, language: str, per_language: int) -> DataFrame:
+    sample = F.broadcast(bounded_sample(docs, key, language, per_language).distinct())
+    return docs.select(F.col(key).alias("key"), F.col(language).alias("label"), F.col(text).alias("text")).join(sample, ["key", "label"])
+
+
 def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", per_language: int = 2000) -> Profiles:
     """Prototypes from about ``per_language`` documents of each language at most.
 
     Rows with a null language take no part. Sums are made in Spark; one vector for each language
     comes to the driver.
     """
-    sample = F.broadcast(bounded_sample(docs, key, language, per_language).distinct())
-    rows = docs.select(F.col(key).alias("key"), F.col(language).alias("label"), F.col(text).alias("text")).join(sample, ["key", "label"])
+    rows = _labelled(docs, key, text, language, per_language)
 
     def make(texts: pa.Array, part: pa.RecordBatch) -> list:
         # Whole numbers, so sums don't depend on their order.
@@ -131,4 +135,13 @@ def identify(docs: DataFrame, profiles: Profiles, text: str = "text", out: str =
         names = [profiles.languages[i] if ok else UNKNOWN for i, ok in zip(best.tolist(), lettered.tolist())]
         return [pa.array(names, pa.string()), pa.array(np.where(lettered, cosines.max(axis=1), 0.0), pa.float64())]
 
-    return map_texts(docs, text, T.StructType([T.StructField(out, T.StringType()), T.StructField(score, T.DoubleType())]), make, keep, 4 * SLICE_BYTES)
+    return map_texts(docs, text, T.StructType([T.StructField(out, T.StringType()), T.StructField(score, T.DoubleType())]), make, keep)
+
+
+def typical_likeness(
+    docs: DataFrame, profiles: Profiles, key: str = "doc_id", text: str = "text", language: str = "lang", per_language: int = 2000
+) -> dict[str, float]:
+    """Median cosine of each language's labelled texts with its own prototype, from a sample as in ``fit``."""
+    named = identify(_labelled(docs, key, text, language, per_language), profiles, "text", "found", "likeness", ["label"])
+    medians = named.where("found = label").groupBy("label").agg(F.median("likeness").alias("median"))
+    return {row.label: row["median"] for row in medians.collect()}

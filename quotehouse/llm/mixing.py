@@ -8,6 +8,8 @@ aggregates a narrow table and brings one number for each domain to the driver.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +20,11 @@ from quotehouse.session import new_run_folder
 VOCABULARY = 60
 SHRINK = 20.0
 LIFT = 5.0  # marks that tell domains apart; words that are just more common would count too often
-STEPS = 25
-CLOSE = 5e-4
+CLOSE = 2e-4
+LEAST_GAIN = 0.99  # a step has to bring the shares closer to the targets by this factor
+SHORTEST = 1e-3
+_log = logging.getLogger(__name__)
+
 WORD_GAP = r"[^\p{L}\p{N}]+"
 SYMBOLS = r"[#*$%&|<>!]+"
 
@@ -48,7 +53,8 @@ def _learn(marked: DataFrame) -> tuple[list[tuple[str, list[float]]], list[str]]
     average = sum(chance) / len(names)
     tells = sum(p * F.log(p / average) + (1 - p) * F.log((1 - p) / (1 - average)) for p in chance)
     best = counts.select("mark", F.array(*chance).alias("p"), tells.alias("tells")).where(F.greatest(*chance, F.lit(0.0)) >= LIFT * F.least(*chance, F.lit(1.0))).orderBy(F.desc("tells"), "mark").limit(VOCABULARY).collect()
-    return [(row.mark, [float(x) for x in row.p]) for row in best], names
+    # Where no mark tells domains apart, one that no text has stands in.
+    return [(row.mark, [float(x) for x in row.p]) for row in best] or [("", [0.5] * len(names))], names
 
 
 def _priors(keys: DataFrame, labels: DataFrame, names: list[str]) -> dict[str, float]:
@@ -64,8 +70,8 @@ def fit_rates(
     """One row per document: key, n_tokens (words), domains (posterior of each) and rate.
 
     ``labels`` has (key, label) for some documents. How common a domain is comes from all of them,
-    what its words are from about ``per_label`` rows of each label. ``targets`` gives the wanted share of tokens by domain, scaled to 1; domains
-    without a target share what is theirs. Rates start at 1, keep the number of tokens, and are
+    what its words are from about ``per_label`` rows of each label. ``targets`` gives the wanted share of
+    tokens by domain, scaled to 1; domains without a target share what is theirs. Rates start at 1, keep the number of tokens, and are
     the least-squares solution if the targets can't be met. Null and empty texts have no tokens and
     keep rate 1. Without labelled rows every rate is 1.
     """
@@ -114,28 +120,37 @@ def _rate(steps: list[np.ndarray]) -> Column:
 def _project(members: DataFrame, targets: list[float | None]) -> list[np.ndarray]:
     """Gradient steps that bring the domains' expected shares of tokens to the targets.
 
-    Distances weigh by the inverse of the memberships' second moments, and rates by tokens, which
-    makes a step of length 1 right for any corpus.
+    Distances weigh by the inverse of the memberships' second moments over the documents that still
+    have a rate, which makes a step of length 1 right for any corpus. A step that brings the shares no
+    closer is tried again shorter; where none does, the targets can't be met, which is logged.
     """
     ids = range(len(targets))
-    sums = [F.sum(F.col("n_tokens") * F.col(f"p{i}")) for i in ids] + [F.sum(F.col("n_tokens") * F.col(f"p{i}") * F.col(f"p{j}")) for i in ids for j in ids]
-    first = [float(x or 0) for x in members.agg(*sums).first()]
-    total = sum(first[: len(targets)])
+    shares = [F.sum(F.col("n_tokens") * F.col("rate") * F.col(f"p{i}")) for i in ids]
+    moments = [F.sum(F.when(F.col("rate") > 0, F.col("n_tokens") * F.col(f"p{i}") * F.col(f"p{j}"))) for i in ids for j in ids]
+
+    def totals(steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        found = np.array([float(x or 0) for x in members.withColumn("rate", _rate(steps)).agg(*shares, *moments).first()])
+        return found[: len(targets)], found[len(targets) :].reshape(len(targets), -1)
+
+    now, weights = totals([])
+    total = now.sum()
     if not total:
         return []
-    now = np.array(first[: len(targets)]) / total
-    moments = np.array(first[len(targets) :]).reshape(len(targets), -1) / total
-    free = [i for i in ids if targets[i] is None]
-    wanted = np.array([now[i] if i in free else targets[i] for i in ids], float)
-    wanted /= wanted.sum()
-    inverse = np.linalg.pinv(moments, rcond=1e-6)
+    wanted = np.array([now[i] / total if target is None else target for i, target in enumerate(targets)], float)
+    wanted *= total / wanted.sum()
     steps: list[np.ndarray] = []
-    for _ in range(STEPS):
-        if np.abs(now - wanted).max() < CLOSE:
+    length = 1.0
+    while np.abs(now - wanted).max() >= CLOSE * total:
+        step = length * np.linalg.pinv(weights, rcond=1e-6) @ (now - wanted)
+        then, then_weights = totals([*steps, step])
+        if np.linalg.norm(then - wanted) < LEAST_GAIN * np.linalg.norm(now - wanted):
+            steps.append(step)
+            now, weights, length = then, then_weights, min(1.0, 2 * length)
+        elif length > SHORTEST:
+            length /= 4
+        else:
+            _log.warning("targets can't be met: shares %s instead of %s", (now / total).round(4), (wanted / total).round(4))
             break
-        steps.append(inverse @ (now - wanted))
-        rate = _rate(steps)
-        now = np.array([float(x) for x in members.agg(*[F.sum(F.col("n_tokens") * F.col(f"p{i}") * rate) for i in ids]).first()]) / total
     return steps
 
 
@@ -144,5 +159,6 @@ def mix(docs: DataFrame, rates: DataFrame, key: str = "doc_id") -> DataFrame:
     place = F.pmod(F.xxhash64(F.col(key), F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
     copies = F.floor(F.col("rate") + place).cast("int")
     # Rates are as many as documents: one plan for all sizes, without a broadcast.
-    chosen = docs.join(rates.select(key, copies.alias("_copies")).where("_copies > 0").dropDuplicates([key]).hint("merge"), key)
-    return chosen.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    counts = rates.select(F.col(key).alias("key"), copies.alias("copies")).where("copies > 0").dropDuplicates(["key"]).hint("merge")
+    chosen = docs.select(F.struct("*").alias("row")).join(counts, F.col(f"row.{key}") == F.col("key"))
+    return chosen.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

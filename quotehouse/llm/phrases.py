@@ -30,7 +30,7 @@ UNKNOWN = "und"
 SCALE = 2_000_000
 BURST = 100_000  # phrases in a table before it bursts
 FAN = 16
-ROOM = 1_000_000  # phrases in a task's trie before tables are spilled
+ROOM = 600_000  # phrases in a task's trie before tables are spilled
 FILTER_WORDS = 1 << 19  # 64-bit words of the bit table of frequent phrases
 SHARES = 64  # parts that each language is ranked in before its best phrases are merged
 
@@ -233,7 +233,8 @@ def mine_phrases(docs: DataFrame, text: str = "text", language: str = "lang", le
     rows = docs.select(F.coalesce(F.col(language).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col(text).alias("text"))
     frequent, levels = None, []
     for length in range(1, LONGEST + 1):
-        _count(rows, length, frequent).write.parquet(f"{folder}/length={length}")
+        counts = _count(rows, length, frequent)  # rare words are kept, as all words of a language are counted
+        (counts if length == 1 else counts.where(F.col("times") >= least)).write.parquet(f"{folder}/length={length}")
         counted = spark.read.parquet(f"{folder}/length={length}")
         levels.append(counted.where(F.col("times") >= least))
         if length < LONGEST:

@@ -127,6 +127,16 @@ def test_language_id(spark):
     assert language_id.fit(documents(spark, [])).languages == []
 
 
+def test_texts_of_unknown_languages_go(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").where("n_chars > 300")
+    for left_out in ("fr", "en"):
+        learned = docs.withColumn("lang", F.when(F.col("lang") != left_out, F.col("lang")))
+        kept = corpus_pipeline.drop_unknown_languages(spark, learned, sf0001)
+        unknown, known = F.col("lang").isNull(), F.col("lang").isNotNull()
+        before, after = (rows.agg(F.count_if(unknown), F.count_if(known)).first() for rows in (learned, kept))
+        assert after[0] < 0.1 * before[0] and after[1] > 0.95 * before[1]
+
+
 def test_quality_rules(spark):
     chance, words = random.Random(4), words_of("abcdefghijk", 400)
     texts = [prose(chance, words, 120) + "\nsame line\n\nsame line" for _ in range(80)]
@@ -193,6 +203,20 @@ def test_mixing_meets_targets(spark):
     assert mixing.fit_rates(documents(spark, []), labels, {"kind": 1.0}).count() == 0
 
 
+def test_mixing_stops_where_targets_cannot_be_met(spark):
+    # All texts are alike, so no choice of rates changes the share of a domain.
+    labels = spark.range(100).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 4 == 0, "rude").otherwise("kind").alias("domain"))
+    rows = mixing.fit_rates(documents(spark, ["same words"] * 100), labels, {"kind": 0.5, "rude": 0.5}).collect()
+    assert len({round(r.rate, 9) for r in rows}) == 1 and 0 <= rows[0].rate < 10
+
+
+def test_mix_keeps_columns_and_repeats_rows(spark):
+    docs = spark.createDataFrame([(i, None, i, "x") for i in range(4)], "doc_id long, key string, copies int, _copy string")
+    rates = spark.createDataFrame([(0, 0.0), (1, 1.0), (2, 3.0)], "doc_id long, rate double")
+    mixed = mixing.mix(docs, rates)
+    assert mixed.columns == docs.columns and sorted(r.copies for r in mixed.collect()) == [1, 2, 2, 2]
+
+
 def test_mixing_knows_how_common_domains_are(spark):
     # One text in ten is rude, and half of those show it: of the texts without that word, 5 % are rude.
     labels = spark.range(1000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 == 0, "rude").otherwise("kind").alias("domain"))
