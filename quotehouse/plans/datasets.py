@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotehouse.operators import cleaning, ingest, integrity, loading, profiles, reports
+from quotehouse.operators import cleaning, ingest, integrity, loading, performance, profiles, reports
 from quotehouse.plans import catch_up, jobs, upkeep
 from quotehouse.session import new_run_folder
 from quotehouse.sources import landing, staging
@@ -321,6 +321,26 @@ def dashboard_volatility(spark: SparkSession, root: str) -> DataFrame:
     return reports.dashboard_volatility(_facts(spark, root), _companies(spark, root))
 
 
+def market_overview(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Last close, changes over usual periods and yearly range of every company."""
+    return performance.market_overview(_facts(spark, root), _companies(spark, root), as_of)
+
+
+def period_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly, monthly, quarterly and yearly bars of every company."""
+    return performance.period_bars(_facts(spark, root), _companies(spark, root))
+
+
+def risk_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Volatility and deepest fall of every company's closes."""
+    return performance.risk_profile(_facts(spark, root), _companies(spark, root))
+
+
+def return_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """How closely the daily returns of each two companies move together."""
+    return performance.return_correlations(_facts(spark, root), _companies(spark, root))
+
+
 def monthly_performance_history(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_performance_history(_facts(spark, root), _companies(spark, root))
 
