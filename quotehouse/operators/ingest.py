@@ -30,6 +30,8 @@ BAR_NOT_OBJECT = "not_object"
 MISSING_FIELD = "missing_field"
 BAD_NUMBER = "bad_number"
 
+# A JSON string value whose text starts like an object.
+OBJECT_TEXT_PATTERN = r':\s*"(\s|\\[nrt])*(\{|\\u007[bB])'
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -110,19 +112,39 @@ def _last_per_key(tagged: F.Column) -> F.Column:
     )
 
 
+def _text_keys(body: F.Column) -> F.Column:
+    """Date keys whose entry is a JSON string that looks like an object; NULL for usual bodies.
+
+    Such a string reads like an object in a map of texts, so bodies that may hold one are parsed with types.
+    """
+    series = F.try_variant_get(F.try_parse_json(body), f"$['{SERIES_KEY}']", "map<string,variant>")
+    texts = F.map_filter(series, lambda _, value: F.schema_of_variant(value) == "STRING")
+    return F.when(body.rlike(OBJECT_TEXT_PATTERN), F.map_keys(texts))
+
+
 def _with_entries(objects: DataFrame, keep: list[str]) -> DataFrame:
     """Add ``_entries``: the distinct date entries of each body's series, one per date key.
 
     The series is parsed once per body and sorted once; the result is an array column.
     """
     series = objects.select(
-        *keep, F.from_json(F.col("body"), SERIES_SCHEMA)[SERIES_KEY].alias("_series")
+        *keep,
+        F.from_json(F.col("body"), SERIES_SCHEMA)[SERIES_KEY].alias("_series"),
+        _text_keys(F.col("body")).alias("_texts"),
     )
-    tagged = series.select(*keep, "_series", _tagged_entries(F.col("_series")).alias("_tagged"))
-    return tagged.select(
+    tagged = series.select(*keep, "_series", "_texts", _tagged_entries(F.col("_series")).alias("_tagged"))
+    entries = tagged.select(
         *keep,
+        "_texts",
         F.when(F.col("_series").isNotNull(), _last_per_key(F.col("_tagged"))).alias("_entries"),
     )
+    without_texts = F.transform(
+        "_entries",
+        lambda e: e.withField("bar_text", F.when(~F.array_contains("_texts", e["date_key"]), e["bar_text"])),
+    )
+    return entries.select(
+        *keep, F.when(F.col("_texts").isNull(), F.col("_entries")).otherwise(without_texts).alias("_entries")
+    )
 
 
 def _parsed_entries(entries: F.Column) -> F.Column:

@@ -32,7 +32,7 @@ from quotehouse.operators.ingest import current_payloads, classify_payloads, par
 from quotehouse.plans.jobs import RUN_COUNTS
 from quotehouse.sources import files
 from quotehouse.sources.landing import _dynamic_overwrite
-from quotehouse.sources.staging import processed_folder, write_processed_csv
+from quotehouse.sources.staging import CSV_OPTIONS, processed_folder, write_processed_csv
 from quotehouse.sources.warehouse import FACTS, Warehouse
 
 JOB = "daily_etl"
@@ -111,7 +111,7 @@ def catch_up_daily_snapshots(
     # Processed CSV of every snapshot, one folder per day named as the daily job names it.
     csv_tmp = f"{work}/processed-{run_id}"
     by_day = keyed.select("snapshot", *BAR_COLUMNS).repartitionByRange("snapshot", "symbol")
-    by_day.write.partitionBy("snapshot").option("header", True).csv(csv_tmp)
+    by_day.write.partitionBy("snapshot").options(**CSV_OPTIONS).csv(csv_tmp)
     for name in files.list_names(spark, csv_tmp):
         if name.startswith("snapshot="):
             day = name.split("=", 1)[1]

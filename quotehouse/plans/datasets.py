@@ -253,6 +253,16 @@ def refresh_company_dimension(spark: SparkSession, root: str) -> DataFrame:
     return upkeep.refresh_companies(_warehouse(spark, root, "refresh")[0], _t(spark, root, "profile_refreshes"))
 
 
+def company_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each company's attributes since the regular refreshes began."""
+    return upkeep.company_history(_warehouse(spark, root, "company_history")[0], _t(spark, root, "profile_refreshes"))
+
+
+def warehouse_sql_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the warehouse's three tables for SQL; returns the catalogue of their columns."""
+    return upkeep.publish_sql_tables(_warehouse(spark, root, "sql_tables")[0])
+
+
 def compact_fact_table(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the facts by trading year, each row id once; returns the table read back."""
     return upkeep.compact_facts(_warehouse(spark, root, "compact")[0])

@@ -25,6 +25,8 @@ PROCESSED_SCHEMA = (
     "symbol string, sale_date date, open_price double, high_price double, low_price double, "
     "close_price double, volume bigint, price_change double, daily_range double"
 )
+# Text is written as it is: the writer would otherwise trim it, and a trimmed symbol is another company's.
+CSV_OPTIONS = {"header": "true", "dateFormat": "yyyy-MM-dd", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 DOUBLE_COLUMNS = ("open_price", "high_price", "low_price", "close_price", "price_change", "daily_range")
 
 
@@ -42,8 +44,7 @@ def write_processed_csv(bars: DataFrame, root: str, snapshot_date: dt.date | str
     (
         bars.select(*BAR_COLUMNS)
         .write.mode("overwrite")
-        .option("header", True)
-        .option("dateFormat", "yyyy-MM-dd")
+        .options(**CSV_OPTIONS)
         .csv(path)
     )
     return path

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotehouse.session import new_run_folder
 from quotehouse.sources.tables import read_table
 from quotehouse.sources.warehouse import Warehouse
-from quotehouse.streaming import ingest
+from quotehouse.streaming import ingest, quotes
 
 
 def _landing_files(spark: SparkSession, root: str) -> DataFrame:
@@ -40,3 +40,10 @@ def stream_payload_acceptance(spark: SparkSession, root: str) -> DataFrame:
     query = ingest.start_acceptance_counts(_landing_files(spark, root), f"{run}/counts", f"{run}/checkpoint")
     query.awaitTermination()
     return ingest.acceptance_counts(spark, f"{run}/counts")
+
+
+def live_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landing table into the quote board; returns the board."""
+    run = new_run_folder(spark, "live_quotes")
+    quotes.start_quote_board(_landing_files(spark, root), f"{run}/board", f"{run}/checkpoint").awaitTermination()
+    return quotes.quotes(spark, f"{run}/board")
