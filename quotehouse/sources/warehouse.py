@@ -1,20 +1,18 @@
 """The star-schema warehouse as Parquet folders, with all-or-nothing appends.
 
 A warehouse has a root folder of its own and may start from existing tables written elsewhere
-(read-only here). Each append writes a new batch folder: rows are first written to a staging
-folder, validated there, and published with a single folder rename, so readers either see the
-whole batch or none of it. A failed or abandoned batch leaves only staging files, which readers
-never list. A table can also be replaced as a whole: the new version has a folder of its own, and
-readers switch to it once its record is in place. A small ledger of completed runs lets sequences of
-loads resume after a restart. One job writes to a warehouse at a time.
+(read-only here). Each append is a batch folder of its own, and a table that is replaced as a whole
+starts a new version folder, to which later batches go. Rows are staged and validated first. Readers
+take a batch or a version only once it holds the ``_SUCCESS`` file that Spark writes last, so they see
+all of it or nothing, and what a failed job left behind is never read. A small ledger of completed runs
+lets sequences of loads resume after a restart. One job writes to a warehouse at a time.
 
 Layout under the root::
 
-    fact_stock_prices/batch=<label>/part-*.parquet
-    dim_company/batch=<label>/part-*.parquet
+    fact_stock_prices/version=<number>/rows/...          what replaced all earlier versions
+    fact_stock_prices/version=<number>/batch=<label>/... what was appended since
+    dim_company/version=<number>/...
     dim_date/part-*.parquet
-    _versions/<table>/<id>/...      a replaced table
-    _current/<table>/<number>.json  its record: the folder, and the batches that it took in
     _reports/<name>/<id>/...
     _staging/<id>/...
     _ledger/<job>/<key>.json
@@ -45,6 +43,7 @@ COMPANY_COLUMNS = tuple(c.split()[0] for c in COMPANY_SCHEMA.split(", "))
 FACTS = "fact_stock_prices"
 COMPANIES = "dim_company"
 CALENDAR = "dim_date"
+FIRST_VERSION = "version=00000000"
 
 
 def _typed(df: DataFrame, schema: str) -> DataFrame:
@@ -72,18 +71,24 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
+    def _done(self, path: str) -> bool:
+        return files.exists(self.spark, f"{path}/_SUCCESS")
+
+    def _versions(self, table: str) -> list[str]:
+        """Folders of the table's finished versions, the newest first; the first version needs no rows."""
+        found = [self.path(table, name) for name in reversed(files.list_names(self.spark, self.path(table)))]
+        return [path for path in found if path.endswith(FIRST_VERSION) or self._done(f"{path}/rows")] or [self.path(table, FIRST_VERSION)]
+
     def _own(self, table: str, schema: str) -> DataFrame | None:
-        taken = set(self._version(table).get("batches", []))
-        names = files.list_names(self.spark, self.path(table))
-        left = [self.path(table, name) for name in names if name not in taken]
-        if not left:
-            return None
-        return self.spark.read.schema(schema).parquet(*(left if taken else [self.path(table)]))
+        version = self._versions(table)[0]
+        batches = [f"{version}/{name}" for name in files.list_names(self.spark, version) if name.startswith("batch=")]
+        batches = [path for path in batches if self._done(path)]
+        return self.spark.read.schema(schema).parquet(*batches) if batches else None
 
-    def _version(self, table: str) -> dict:
-        """The record of the version that last replaced a table; empty if none did."""
-        names = files.list_names(self.spark, self.path("_current", table))
-        return json.loads(files.read_text(self.spark, self.path("_current", table, names[-1]))) if names else {}
+    def batch(self, table: str, label: str) -> str | None:
+        """The folder of a batch, if it was ever published."""
+        paths = [f"{version}/batch={label}" for version in self._versions(table)]
+        return next((path for path in paths if self._done(path)), None)
 
     def _union(self, base: DataFrame | None, table: str, schema: str) -> DataFrame:
         parts = [_typed(d, schema) for d in (base, self._own(table, schema)) if d is not None]
@@ -99,8 +104,8 @@ class Warehouse:
         return self._union(self._base(FACTS, self.base_facts, FACT_SCHEMA), FACTS, FACT_SCHEMA)
 
     def _base(self, table: str, given: DataFrame | None, schema: str) -> DataFrame | None:
-        version = self._version(table)
-        return self.spark.read.schema(schema).parquet(self.path(version["path"])) if version else given
+        rows = f"{self._versions(table)[0]}/rows"
+        return self.spark.read.schema(schema).parquet(rows) if self._done(rows) else given
 
     def appended_facts(self) -> DataFrame:
         """Only the fact rows committed under this root since the table was last replaced."""
@@ -134,35 +139,29 @@ class Warehouse:
         Returns the batch folder, or None when ``rows`` is empty (nothing is written). A batch
         label already present is left as it is, which makes a retried commit harmless.
         """
-        final = self.path(table, f"batch={label}")
-        if files.exists(self.spark, final):
-            return final
+        found = self.batch(table, label)
+        if found:
+            return found
         if not known_nonempty and rows.isEmpty():
             return None
-        tmp = self.path("_staging", uuid.uuid4().hex, table)
+        path = f"{self._versions(table)[0]}/batch={label}"
         out = rows.sortWithinPartitions(*sort_by) if sort_by else rows
-        out.write.mode("errorifexists").option("compression", "zstd").parquet(tmp)
-        if not files.rename(self.spark, tmp, final):
-            raise RuntimeError(f"could not publish batch {final}")
-        return final
+        out.write.mode("overwrite").option("compression", "zstd").parquet(path)
+        return path
 
     def create_tables(self) -> None:
         """Give company and fact table their column types before a first load; existing tables stay."""
         for table, schema in ((FACTS, FACT_SCHEMA), (COMPANIES, COMPANY_SCHEMA)):
             if not files.list_names(self.spark, self.path(table)):
-                self.spark.createDataFrame([], schema).write.parquet(self.path(table, "batch=columns"))
+                self.commit(table, self.spark.createDataFrame([], schema), "columns", known_nonempty=True)
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
         """Put ``rows`` in place of all that ``table`` holds, all or nothing; returns their folder."""
-        batches = files.list_names(self.spark, self.path(table))
-        name = f"_versions/{table}/{uuid.uuid4().hex}"
+        numbers = [int(name.partition("=")[2]) for name in files.list_names(self.spark, self.path(table))]
+        path = self.path(table, f"version={max(numbers, default=0) + 1:08d}", "rows")
         writer = rows.write.option("compression", "zstd")
-        (writer.partitionBy(partition_by) if partition_by else writer).parquet(self.path(name))
-        record = self.path("_staging", f"{uuid.uuid4().hex}.json")
-        files.write_text(self.spark, record, json.dumps({"path": name, "batches": batches}))
-        number = len(files.list_names(self.spark, self.path("_current", table)))
-        files.publish(self.spark, record, self.path("_current", table, f"{number:08d}.json"))
-        return self.path(name)
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+        return path
 
     def write_report(self, name: str, rows: DataFrame) -> str:
         """Keep a table of findings of one run beside the warehouse's tables; returns its folder."""
@@ -171,7 +170,7 @@ class Warehouse:
         return path
 
     def read_batch(self, table: str, label: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table, f"batch={label}"))
+        return self.spark.read.schema(schema).parquet(self.batch(table, label))
 
     def write_calendar(self, days: DataFrame) -> int:
         """Insert calendar days absent from the stored calendar; returns how many were added."""

@@ -79,13 +79,15 @@ class SeenKeys:
     def _folder(self, epoch: int) -> str:
         return f"{self.root}/batch={self.label(epoch)}"
 
-    def before(self, epoch: int) -> DataFrame | None:
+    def before(self, epoch: int, days: list[dt.date]) -> DataFrame | None:
+        """Keys of earlier epochs that belong to some snapshot days; folders of other days are not read."""
         names = [n for n in files.list_names(self.spark, self.root) if n.startswith("batch=")]
         own = f"batch={self.stream}-"
         earlier = [f"{self.root}/{n}" for n in names if not n.startswith(own) or int(n.removeprefix(own)) < epoch]
         if not earlier:
             return None
-        return self.spark.read.schema("object_key string, snapshot_date date").parquet(*earlier)
+        reader = self.spark.read.schema("object_key string, snapshot_date date").option("basePath", self.root)
+        return reader.parquet(*earlier).where(F.col("snapshot_date").isin(days)).select("object_key")
 
     def published(self, epoch: int) -> bool:
         return files.exists(self.spark, self._folder(epoch))
@@ -94,23 +96,20 @@ class SeenKeys:
         if self.published(epoch):
             return
         tmp = f"{staging}/seen-{self.label(epoch)}"
-        keys.select("object_key", "snapshot_date").write.mode("overwrite").parquet(tmp)
+        keys.select("object_key", "snapshot_date").write.mode("overwrite").partitionBy("snapshot_date").parquet(tmp)
         files.publish(self.spark, tmp, self._folder(epoch))
 
 
 def new_first_landings(batch: DataFrame, seen: SeenKeys, epoch: int) -> DataFrame:
     """First landings of keys no earlier batch has taken.
 
-    Seen keys are read only for the snapshot days present in the batch, so the anti join
-    touches a slice of the history rather than all of it.
+    Seen keys are read only for the snapshot days present in the batch, so a batch costs the same
+    however long the stream has run. The days come to the driver; a batch has few.
     """
     firsts = first_landings(batch)
-    earlier = seen.before(epoch)
-    if earlier is None:
-        return firsts
-    days = batch.select("snapshot_date").distinct()
-    relevant = earlier.join(days, "snapshot_date", "left_semi").select("object_key")
-    return firsts.join(relevant, "object_key", "left_anti")
+    days = [row.snapshot_date for row in batch.select("snapshot_date").distinct().collect()]
+    earlier = seen.before(epoch, days)
+    return firsts if earlier is None else firsts.join(earlier, "object_key", "left_anti")
 
 
 def ingest_batch(warehouse: Warehouse, seen: SeenKeys, batch: DataFrame, epoch: int, loaded_at: dt.datetime | None = None) -> None:
@@ -127,7 +126,7 @@ def ingest_batch(warehouse: Warehouse, seen: SeenKeys, batch: DataFrame, epoch:
     fresh_path = f"{staging}/landings"
     fresh.write.mode("overwrite").parquet(fresh_path)
     landed = spark.read.parquet(fresh_path).withColumn("symbol", symbol_from_key("object_key"))
-    if not files.exists(spark, warehouse.path(FACTS, f"batch={label}")):
+    if not warehouse.batch(FACTS, label):
         parsed = parse_price_bars(landed.select("object_key", "symbol", "snapshot_date", "body"))
         order = landed.select("object_key", "landed_at", "landing_id")
         bars = with_measures(valid_bars(parsed)).join(order, "object_key")
