@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotehouse.functions.calendar import is_weekday
 from quotehouse.functions.numeric import cents_half_even
 from quotehouse.operators.ingest import current_payloads, parse_price_bars
+from quotehouse.sources.landing import snapshot_landings
 
 BAR_COLUMNS = (
     "symbol",
@@ -30,13 +31,13 @@ BAR_COLUMNS = (
 MEASURES = ("open_price", "high_price", "low_price", "close_price", "volume")
 
 
-def valid_bars(parsed: DataFrame) -> DataFrame:
-    """Parsed bars without a reject reason that pass the quality filters.
+def is_valid_bar() -> Column:
+    """Whether a parsed bar has no reject reason and passes the quality filters.
 
     Weekdays only; open, close and volume present and above zero. High and low may be missing or
     inverted. NaN prices were already read as NULL by the parser.
     """
-    return parsed.where(
+    return (
         F.col("reject_reason").isNull()
         & is_weekday("sale_date")
         & (F.col("open_price") > 0)
@@ -45,6 +46,11 @@ def valid_bars(parsed: DataFrame) -> DataFrame:
     )
 
 
+def valid_bars(parsed: DataFrame) -> DataFrame:
+    """Parsed bars that are valid."""
+    return parsed.where(is_valid_bar())
+
+
 def with_measures(bars: DataFrame) -> DataFrame:
     """Add ``price_change`` (close minus open) and ``daily_range`` (high minus low), each rounded
     to cents with ties to even on the doubles; the range is NULL when high or low is missing."""
@@ -77,19 +83,15 @@ def clean_prices(landings: DataFrame, snapshot_date: dt.date | str | None = None
 
 
 def cleaning_counts(landings: DataFrame, snapshot_date: dt.date | str) -> DataFrame:
-    """Files, parsed bars and clean bars of one snapshot's transformation, as one row."""
-    objects = current_payloads(landings, snapshot_date)
-    parsed = parse_price_bars(objects)
-    tagged = (
-        objects.select(F.lit("files").alias("k"))
-        .unionByName(parsed.where(F.col("reject_reason").isNull()).select(F.lit("parsed").alias("k")))
-        .unionByName(clean_bars(parsed).select(F.lit("clean").alias("k")))
-    )
-    return tagged.agg(
-        F.count_if(F.col("k") == "files").alias("files"),
-        F.count_if(F.col("k") == "parsed").alias("parsed_bars"),
-        F.count_if(F.col("k") == "clean").alias("clean_bars"),
-    )
+    """Files, parsed bars and clean bars of one snapshot's transformation, as one row.
+
+    Bodies are parsed once: a symbol and day with any valid bar gives one clean bar.
+    """
+    parsed = parse_price_bars(current_payloads(landings, snapshot_date)).where(F.col("reject_reason").isNull())
+    days = parsed.groupBy("symbol", "sale_date").agg(F.count("*").alias("parsed"), F.max(is_valid_bar()).alias("clean"))
+    bars = days.agg(F.coalesce(F.sum("parsed"), F.lit(0)).alias("parsed_bars"), F.count_if("clean").alias("clean_bars"))
+    files = snapshot_landings(landings, snapshot_date).agg(F.count_distinct("object_key").alias("files"))
+    return files.join(F.broadcast(bars)).select("files", "parsed_bars", "clean_bars")  # one row each
 
 
 def bar_revisions(landings: DataFrame) -> DataFrame:

@@ -390,12 +390,14 @@ def dashboard_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
 
 
 def _stack(frames: dict[str, DataFrame]) -> DataFrame:
+    """All frames as rows of (report_no, report, place, row): a report's rows are in order of their place."""
     out = None
     for i, (name, df) in enumerate(frames.items()):
         part = df.select(
             F.lit(i).alias("report_no"),
             F.lit(name).alias("report"),
-            F.to_json(F.struct(*df.columns)).alias("row"),
+            F.monotonically_increasing_id().alias("place"),  # rises with the sorted rows, with gaps
+            F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"),
         )
         out = part if out is None else out.unionByName(part)
     return out

@@ -43,6 +43,7 @@ COMPANY_COLUMNS = tuple(c.split()[0] for c in COMPANY_SCHEMA.split(", "))
 FACTS = "fact_stock_prices"
 COMPANIES = "dim_company"
 CALENDAR = "dim_date"
+YEAR = "trade_year"  # folders of a compacted fact table
 FIRST_VERSION = "version=00000000"
 
 
@@ -99,9 +100,16 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
-    def facts(self) -> DataFrame:
-        """The fact table: existing rows, or what replaced them, plus every batch since."""
-        return self._union(self._base(FACTS, self.base_facts, FACT_SCHEMA), FACTS, FACT_SCHEMA)
+    def facts(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+        """The fact table: existing rows, or what replaced them, plus every batch since.
+
+        With a first or last day, folders of other trading years are skipped where the table has them;
+        rows of other days may still be there.
+        """
+        base = self._base(FACTS, self.base_facts, FACT_SCHEMA)
+        if base is not None and YEAR in base.columns:
+            base = base.where(F.col(YEAR).between(first.year if first else 0, last.year if last else 9999))
+        return self._union(base, FACTS, FACT_SCHEMA)
 
     def _base(self, table: str, given: DataFrame | None, schema: str) -> DataFrame | None:
         rows = f"{self._versions(table)[0]}/rows"

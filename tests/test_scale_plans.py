@@ -5,7 +5,8 @@ import re
 
 from payload_builders import LANDING_SCHEMA, landing_rows
 
-from quotehouse.plans import datasets
+from quotehouse.operators import reports
+from quotehouse.plans import datasets, upkeep
 from quotehouse.sources.warehouse import FACTS, Warehouse
 from quotehouse.streaming import ingest
 
@@ -30,6 +31,16 @@ def test_streams_read_only_the_seen_keys_of_their_days(spark, workdir):
     assert re.search(r"PartitionFilters: \[[^]]*snapshot_date[^]]*2024-04-02", plan_of(fresh))
 
 
+def test_reports_skip_the_years_they_do_not_need(spark, sf0001, workdir):
+    facts, companies = (spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("price_facts", "company_dim"))
+    wh = Warehouse(spark, f"{workdir}/wh", base_facts=facts, base_companies=companies)
+    upkeep.compact_facts(wh)
+    day = dt.date(2024, 3, 1)
+    report = reports.best_performers_month(wh.facts(day, day), wh.companies(), day)
+    assert re.search(r"PartitionFilters: \[[^]]*trade_year[^]]*2024", plan_of(report))
+    assert report.collect() == reports.best_performers_month(facts.dropDuplicates(["price_id"]), companies, day).collect()
+
+
 def test_unfinished_writes_are_not_read(spark, workdir):
     rows = spark.createDataFrame([(1, 5, 7)], "price_id long, date_id int, company_id long")
     columns = ["open_price", "high_price", "low_price", "close_price", "price_change", "daily_range"]
