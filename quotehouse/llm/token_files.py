@@ -4,7 +4,7 @@ A token table is a folder of Parquet files, so any store that Spark writes can h
 tasks are written anew. Each row is one chunk of whole documents in key order:
 
 * ``part``, ``chunk``: place in the table; parts and the chunks in them follow the key order
-* ``n_ids``: ids in the chunk
+* ``before``, ``n_ids``: ids in the part's earlier chunks, and in this one
 * ``keys``, ``lengths``: the chunk's index, the documents in it and their numbers of ids
 * ``planes``: for each block of ``BLOCK_IDS`` ids, four zstandard frames: the lowest bytes of all
   its ids, then the second, third and highest bytes
@@ -32,7 +32,7 @@ KNOWN_WORDS = 400_000
 _LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _LATIN_AND_STOP = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?])")
 
-CHUNK_SCHEMA = "part int, chunk int, n_ids long, keys array<long>, lengths array<long>, planes array<binary>"
+CHUNK_SCHEMA = "part int, chunk int, before long, n_ids long, keys array<long>, lengths array<long>, planes array<binary>"
 
 
 def _byte_letters() -> dict[int, int]:
@@ -137,13 +137,13 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
     ordered = ordered.sortWithinPartitions("key", "text").withColumn("part", F.spark_partition_id())
 
     def run(batches):
-        chunk, held, size = 0, [], 0
-        names = ["part", "chunk", "n_ids", "keys", "lengths", "planes"]
+        chunk, before, held, size = 0, 0, [], 0
+        names = ["part", "chunk", "before", "n_ids", "keys", "lengths", "planes"]
 
         def row():
             ids = np.frombuffer(b"".join(x for _, x in held), np.uint32)
-            values = ([part], [chunk], [len(ids)], [[k for k, _ in held]], [[len(x) // 4 for _, x in held]], [pack(ids)])
-            kinds = (pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.binary()))
+            values = ([part], [chunk], [before], [len(ids)], [[k for k, _ in held]], [[len(x) // 4 for _, x in held]], [pack(ids)])
+            kinds = (pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.binary()))
             return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds)], names=names)
 
         for rows, texts in (found for batch in batches for found in slices(batch, "text", 2 * SLICE_BYTES)):
@@ -153,7 +153,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
                 size += len(ids) // 4 + 1
                 if size >= 4 * BLOCK_IDS:
                     yield row()
-                    chunk, held, size = chunk + 1, [], 0
+                    chunk, before, held, size = chunk + 1, before + size, [], 0
         if held:
             yield row()
 
@@ -163,24 +163,20 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Per document its key, ``start`` (ids of all documents before it), ``n_tokens`` and packed ids."""
     chunks = spark.read.schema(CHUNK_SCHEMA).parquet(path)
-    # One number for each chunk of about a quarter of a million ids: within parts, then across them.
-    sizes = chunks.select("part", "chunk", "n_ids")
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = sizes.groupBy("part").agg(F.sum("n_ids").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    earlier = Window.partitionBy("part").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.withColumn("first", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0))).join(parts, "part")
-    starts = starts.select("part", "chunk", (F.col("first") + F.col("base")).alias("first"))
+    # Chunks are read in place: each holds its offset in its part, and there is one part to a file.
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = chunks.groupBy("part").agg(F.sum("n_ids").alias("n"))
+    parts = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
 
     def run(batches):
         for batch in batches:
-            for part, chunk, keys, lengths, planes in zip(*(batch.column(c).to_pylist() for c in ("part", "chunk", "keys", "lengths", "planes"))):
+            for part, before, keys, lengths, planes in zip(*(batch.column(c).to_pylist() for c in ("part", "before", "keys", "lengths", "planes"))):
                 packed = unpack(planes)
                 stops = np.cumsum(lengths)
                 begins = stops - lengths
-                columns = [np.full(len(keys), part, np.int32), np.full(len(keys), chunk, np.int32), pa.array(keys, pa.int64()), begins, np.array(lengths)]
+                columns = [np.full(len(keys), part, np.int32), pa.array(keys, pa.int64()), before + begins, np.array(lengths)]
                 ids = [packed[4 * a : 4 * b] for a, b in zip(begins.tolist(), stops.tolist())]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(ids, pa.binary())], names=["part", "chunk", "key", "begin", "n_tokens", "ids"])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(ids, pa.binary())], names=["part", "key", "begin", "n_tokens", "ids"])
 
-    # Chunks are read in place; only their starts move.
-    docs = chunks.select("part", "chunk", "keys", "lengths", "planes").mapInArrow(run, "part int, chunk int, key long, begin long, n_tokens long, ids binary")
-    return docs.join(starts, ["part", "chunk"]).select("key", (F.col("first") + F.col("begin")).alias("start"), "n_tokens", "ids")
+    docs = chunks.select("part", "before", "keys", "lengths", "planes").mapInArrow(run, "part int, key long, begin long, n_tokens long, ids binary")
+    return docs.join(F.broadcast(parts), "part").select("key", (F.col("first") + F.col("begin")).alias("start"), "n_tokens", "ids")
