@@ -21,53 +21,63 @@ from quotehouse.llm.text_batches import map_texts
 
 DIMENSIONS = 1024
 GRAM = 3
-LETTERS = 102  # 0 is the gap between words; letters share the others by code point modulo 101
+CODE_POINTS = 0x110000
+GAP = 0  # stands for all between two words
 UNKNOWN = "und"
 
 
 @lru_cache(maxsize=1)
-def _codes() -> np.ndarray:
-    codes = np.zeros(0x110000, np.uint8)
-    points = np.array([i for i in range(0x110000) if chr(i).isalpha()])
-    codes[points] = 1 + points % (LETTERS - 1)
-    return codes
+def _alphabetic() -> np.ndarray:
+    return np.array([chr(i).isalpha() for i in range(CODE_POINTS)])
 
 
-@lru_cache(maxsize=1)
-def _letters() -> np.ndarray:
-    return np.random.default_rng(11).choice(np.array([-1, 1], np.int8), (LETTERS, DIMENSIONS))
+@lru_cache(maxsize=20_000)
+def _letter_vector(point: int) -> np.ndarray:
+    return np.random.default_rng([11, point]).choice(np.array([-1, 1], np.int8), DIMENSIONS)
 
 
-def _gram_vectors(grams: np.ndarray) -> np.ndarray:
+def _gram_vectors(grams: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """Vectors of n-grams, whose letters are digits to the base of the number of ``letters``."""
+    base = len(letters)
+    vectors = np.stack([_letter_vector(point) for point in letters.tolist()])
     bound = np.ones((len(grams), DIMENSIONS), np.int8)
     for place in range(GRAM):
-        bound *= np.roll(_letters(), place, axis=1)[grams // LETTERS ** (GRAM - 1 - place) % LETTERS]
+        bound *= np.roll(vectors, place, axis=1)[grams // base ** (GRAM - 1 - place) % base]
     return bound.astype(np.float32)
 
 
-def gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, n-gram, times) of the whole texts in lower case, by row; n-grams lie around a letter."""
+def gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(row, n-gram, times) of the whole texts in lower case, by row, and the letters in them.
+
+    N-grams lie around a letter. The first of the letters is the gap between words.
+    """
     parts = [text.lower() for text in texts.to_pylist()]
     points = np.frombuffer("\n".join(parts).encode("utf-32-le"), np.uint32)
     rows = np.repeat(np.arange(len(parts)), [len(part) + 1 for part in parts])[: len(points)]
-    codes = _codes()[points]
+    present = np.zeros(CODE_POINTS, bool)
+    present[points] = True
+    letters = np.concatenate([[GAP], np.flatnonzero(present & _alphabetic())])
+    places = np.zeros(CODE_POINTS, np.int32)
+    places[letters] = np.arange(len(letters))
+    codes = places[points]
     used = codes > 0
     used[1:] |= codes[:-1] > 0  # one gap between words
     codes, rows = codes[used].astype(np.int64), rows[used]
     padded = np.concatenate([[0], codes, [0] * (GRAM - 2)])
-    keys = sum(padded[i : i + len(codes)] * LETTERS ** (GRAM - 1 - i) for i in range(GRAM))
-    pairs = np.sort((rows * LETTERS**GRAM + keys)[codes > 0])
+    base = len(letters)
+    keys = sum(padded[i : i + len(codes)] * base ** (GRAM - 1 - i) for i in range(GRAM))
+    pairs = np.sort((rows * base**GRAM + keys)[codes > 0])
     first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]])[: len(pairs)])
-    return pairs[first] // LETTERS**GRAM, pairs[first] % LETTERS**GRAM, np.diff(first, append=len(pairs))
+    return pairs[first] // base**GRAM, pairs[first] % base**GRAM, np.diff(first, append=len(pairs)), letters
 
 
 def text_vectors(texts: pa.Array) -> np.ndarray:
     """A vector of length 1 for each text; zeros where it has no letter."""
-    rows, grams, times = gram_counts(texts)
+    rows, grams, times, letters = gram_counts(texts)
     out = np.zeros((len(texts), DIMENSIONS), np.float32)
     for row in range(len(texts)):
         a, b = np.searchsorted(rows, [row, row + 1])
-        out[row] = times[a:b].astype(np.float32) @ _gram_vectors(grams[a:b])
+        out[row] = times[a:b].astype(np.float32) @ _gram_vectors(grams[a:b], letters)
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
@@ -85,9 +95,9 @@ class Profiles:
         compared once for all texts. Vectors of different n-grams are nearly orthogonal, which
         gives the text's length.
         """
-        rows, grams, times = gram_counts(texts)
+        rows, grams, times, letters = gram_counts(texts)
         distinct, place = np.unique(grams, return_inverse=True)
-        near = np.concatenate([_gram_vectors(part) @ self.prototypes.T for part in np.array_split(distinct, len(distinct) // 4096 + 1)])
+        near = np.concatenate([_gram_vectors(part, letters) @ self.prototypes.T for part in np.array_split(distinct, len(distinct) // 4096 + 1)])
         dots = np.stack([np.bincount(rows, times * column[place], len(texts)) for column in near.T], axis=1)
         lengths = np.sqrt(DIMENSIONS * np.bincount(rows, times.astype(float) ** 2, len(texts)))
         return np.clip(dots / np.maximum(lengths, 1e-9)[:, None], 0, 1)
