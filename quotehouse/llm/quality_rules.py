@@ -1,13 +1,16 @@
 """Quality rules: fixed limits on text statistics, then robust multivariate outliers.
 
 For each language and source, a minimum covariance determinant estimate finds the centre and spread
-of the half of documents that lie closest together, by repeated concentration steps. Documents whose
-squared Mahalanobis distance from it passes a chi-square limit are rejected. All of it runs on
-built-in functions: texts are read once, and the steps aggregate a narrow table.
+of the half of documents that lie closest together: concentration steps from two starts, repeated
+until no determinant falls any further. Documents whose squared Mahalanobis distance from the better
+estimate passes a chi-square limit are rejected. All of it runs on built-in functions: texts are read
+once, and the steps aggregate a narrow table.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +24,10 @@ FEATURES = ("symbols", "repeats", "word_length", "dup_lines")
 FLOORS = (0.1, 0.15, 0.1, 0.4)
 OUTLIER_LIMIT = 33.4  # chi-square with four degrees of freedom, exceeded once in a million
 HALF_SAMPLE = 2.11  # covariance of four normal features against that of their closest half
-STEPS = 3
+LEAST_FALL = 1e-3  # of a determinant's logarithm, for another step
 PRIOR_ROWS = 30.0
+GROUP = ["_lang", "_source"]
+CENTRE = [f"s{i}" for i in range(len(FEATURES))]
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -72,52 +77,94 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _moments(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Number, sums and sums of products of the features of the rows marked ``core``."""
-    sums = {"n": F.count(F.when(F.col("core"), 1))}
+def _stored(table: DataFrame, path: str) -> DataFrame:
+    """Write a small table, so that Spark knows its size when it joins it."""
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def _starts(rows: DataFrame) -> DataFrame:
+    """First estimates of every group: around the medians of its language, and around its own."""
+
+    def medians(*keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[F.percentile_approx(c, 0.5, 2000).alias(f"s{i}") for i, c in enumerate(FEATURES)])
+
+    of_language = rows.select(*GROUP).distinct().join(medians("_lang"), "_lang").withColumn("start", F.lit(0))
+    scales = {f"k{i}{j}": F.lit(1 / FLOORS[i] if i == j else 0.0) for i in range(len(FEATURES)) for j in range(i + 1)}
+    return of_language.unionByName(medians(*GROUP).withColumn("start", F.lit(1))).withColumns(scales)
+
+
+def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Add ``distance``, the squared Mahalanobis distance from each estimate of the row's group."""
+    out = rows.join(estimates, GROUP)
+    apart = [F.col(name) - F.col(f"s{i}") for i, name in enumerate(FEATURES)]
+    scaled = [sum(F.col(f"k{i}{j}") * apart[j] for j in range(i + 1)) for i in range(len(FEATURES))]
+    out = out.withColumn("distance", sum(value * value for value in scaled))
+    return out.drop(*[c for c in out.columns if c[0] in "sk" and c[1:].isdigit()])
+
+
+def _core_moments(rows: DataFrame, estimates: DataFrame, path: str) -> DataFrame:
+    """Number, sums and sums of products of the half of each group that lies closest to an estimate."""
+    keys = [*GROUP, "start"]
+    cuts = _distances(rows, estimates).groupBy(*keys).agg(F.percentile_approx("distance", 0.5, 2000).alias("cut"))
+    core = _distances(rows, _stored(estimates.join(cuts, keys), path)).where("distance <= cut")
+    sums = {"n": F.count("*").cast("double")}
     for i, a in enumerate(FEATURES):
-        sums[f"s{i}"] = F.sum(F.when(F.col("core"), F.col(a)))
-        for j in range(i + 1):
-            sums[f"s{i}{j}"] = F.sum(F.when(F.col("core"), F.col(a) * F.col(FEATURES[j])))
-    return rows.groupBy(*keys).agg(*[F.coalesce(value, F.lit(0)).alias(name) for name, value in sums.items()])
+        sums[f"s{i}"] = F.sum(a)
+        sums |= {f"s{i}{j}": F.sum(F.col(a) * F.col(FEATURES[j])) for j in range(i + 1)}
+    return core.groupBy(*keys).agg(*[value.alias(name) for name, value in sums.items()])
 
 
-def _estimates(rows: DataFrame) -> DataFrame:
-    """Per language and source the centre m and Cholesky factor l of the covariance of its core rows.
+def _language_means(moments: DataFrame) -> DataFrame:
+    """Moments of one average core row of each language."""
+    names = [c for c in moments.columns if c not in (*GROUP, "start")]
+    return moments.where("start = 0").groupBy("_lang").agg(*[(F.sum(c) / F.sum("n")).alias(f"w_{c}") for c in names])
+
+
+def _estimates(moments: DataFrame, average: DataFrame) -> DataFrame:
+    """Centre s, inverse k of the covariance's Cholesky factor and ``log_det``, the logarithm of its determinant.
 
     Every group also counts ``PRIOR_ROWS`` average core rows of its language, so that small groups
     have an estimate too.
     """
-    groups = _moments(rows, ["_lang", "_source"])
-    names = [c for c in groups.columns if c[0] in "ns" and c[1:].isdigit()]
-    whole = groups.groupBy("_lang").agg(*[(F.sum(c) / F.greatest(F.sum("n"), F.lit(1))).alias(f"w_{c}") for c in names])
-    out = groups.join(whole, "_lang")
+    names = [c for c in moments.columns if c not in (*GROUP, "start")]
     total = F.col("n") + PRIOR_ROWS
-    out = out.select("_lang", "_source", *[((F.col(c) + PRIOR_ROWS * F.col(f"w_{c}")) / total).alias(c) for c in names])
+    out = moments.join(average, "_lang")
+    out = out.select(*GROUP, "start", *[((F.col(c) + PRIOR_ROWS * F.col(f"w_{c}")) / total).alias(c) for c in names])
     for i in range(len(FEATURES)):
         for j in range(i + 1):
             value = (F.col(f"s{i}{j}") - F.col(f"s{i}") * F.col(f"s{j}")) * HALF_SAMPLE + (FLOORS[i] ** 2 if i == j else 0.0)
             for k in range(j):
                 value = value - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
             out = out.withColumn(f"l{i}{j}", F.sqrt(F.greatest(value, F.lit(1e-9))) if i == j else value / F.col(f"l{j}{j}"))
-    return out
-
+    for i in range(len(FEATURES)):
+        for j in range(i + 1):
+            value = F.lit(1.0) if i == j else -sum(F.col(f"l{i}{k}") * F.col(f"k{k}{j}") for k in range(j, i))
+            out = out.withColumn(f"k{i}{j}", value / F.col(f"l{i}{i}"))
+    log_det = -2 * sum(F.log(f"k{i}{i}") for i in range(len(FEATURES)))
+    return out.withColumn("log_det", log_det).select(*GROUP, "start", *[c for c in out.columns if c in CENTRE or c[0] == "k"], "log_det")
 
-def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Add ``distance``, the squared Mahalanobis distance from the group's estimate."""
-    out = rows.join(estimates, ["_lang", "_source"])
-    for i, name in enumerate(FEATURES):
-        value = F.col(name) - F.col(f"s{i}")
-        for k in range(i):
-            value = value - F.col(f"l{i}{k}") * F.col(f"z{k}")
-        out = out.withColumn(f"z{i}", value / F.col(f"l{i}{i}"))
-    return out.withColumn("distance", sum(F.col(f"z{i}") ** 2 for i in range(len(FEATURES)))).select(*rows.columns, "distance")
 
+def _smallest_determinants(rows: DataFrame, folder: str) -> DataFrame:
+    """Per group the estimate with the smallest determinant that concentration steps reach.
 
-def _closest_half(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Mark as ``core`` the half of each group with the smallest distances."""
-    cuts = rows.groupBy(*keys).agg(F.percentile_approx("distance", 0.5, 2000).alias("cut"))
-    return rows.join(cuts, keys).withColumn("core", F.col("distance") <= F.col("cut")).drop("cut", "distance")
+    A group takes part in further steps as long as its determinant falls by more than ``LEAST_FALL``.
+    """
+    spark, keys = rows.sparkSession, [*GROUP, "start"]
+    moments = _stored(_core_moments(rows, _stored(_starts(rows), f"{folder}/starts"), f"{folder}/cuts-0"), f"{folder}/moments")
+    average = _stored(_language_means(moments), f"{folder}/average")
+    found = _estimates(moments, average).withColumn("before", F.lit(float("inf")))
+    for step in count():
+        found = _stored(found, f"{folder}/estimates/step={step}")
+        moving = found.where(F.col("before") - F.col("log_det") > LEAST_FALL)
+        if moving.isEmpty():
+            break
+        before = moving.select(*keys, F.col("log_det").alias("before"))
+        found = _estimates(_core_moments(rows, moving.drop("before", "log_det"), f"{folder}/cuts-{step + 1}"), average).join(before, keys)
+    every = spark.read.parquet(f"{folder}/estimates").drop("before")
+    values = [c for c in every.columns if c not in (*keys, "step", "log_det")]
+    best = every.groupBy(*GROUP).agg(F.min(F.struct("log_det", "start", "step", *values)).alias("best"))
+    return _stored(best.select(*GROUP, *[F.col(f"best.{c}").alias(c) for c in values]), f"{folder}/best")
 
 
 def apply_quality_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", source: str = "source") -> DataFrame:
@@ -136,16 +183,8 @@ def apply_quality_rules(docs: DataFrame, key: str = "doc_id", text: str = "text"
     judged.withColumn("base_failed", failed).write.parquet(f"{folder}/statistics")
     judged = spark.read.parquet(f"{folder}/statistics")
 
-    rows = judged.where("not base_failed").select("_lang", "_source", *FEATURES)
-    medians = rows.groupBy("_lang").agg(*[F.percentile_approx(c, 0.5, 2000).alias(f"m_{c}") for c in FEATURES])
-    apart = sum(((F.col(c) - F.col(f"m_{c}")) / floor) ** 2 for c, floor in zip(FEATURES, FLOORS))
-    core = _closest_half(rows.join(medians, "_lang").withColumn("distance", apart).select(*rows.columns, "distance"), ["_lang", "_source"])
-    for step in range(STEPS):
-        _estimates(core).write.parquet(f"{folder}/estimates-{step}")
-        estimates = spark.read.parquet(f"{folder}/estimates-{step}")
-        if step < STEPS - 1:
-            core = _closest_half(_distances(rows, estimates), ["_lang", "_source"])
-
+    rows = judged.where("not base_failed").select(*GROUP, *FEATURES)
+    estimates = _smallest_determinants(rows, folder)
     passed = _distances(judged.where("not base_failed"), estimates)
     every = passed.unionByName(judged.where("base_failed").withColumn("distance", F.lit(None).cast("double")))
     kept = F.coalesce(F.col("distance") <= OUTLIER_LIMIT, F.lit(False))

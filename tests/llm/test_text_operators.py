@@ -156,6 +156,61 @@ def test_quality_rules(spark):
     assert quality_rules.apply_quality_rules(documents(spark, [])).count() == 0
 
 
+def plain_estimate(x, average=None):
+    """Functions that find the closest half of some rows, and the estimate that steps from a centre reach."""
+    floors = np.diag(np.square(quality_rules.FLOORS))
+
+    def core(centre, covariance):
+        apart = np.einsum("ni,ij,nj->n", x - centre, np.linalg.inv(covariance), x - centre)
+        return x[apart <= np.sort(apart)[(len(x) + 1) // 2 - 1]]
+
+    def estimate(rows):
+        n, weight = len(rows), quality_rules.PRIOR_ROWS
+        centre = (rows.sum(0) + weight * average[0]) / (n + weight)
+        products = (rows.T @ rows + weight * average[1]) / (n + weight)
+        return centre, (products - np.outer(centre, centre)) * quality_rules.HALF_SAMPLE + floors
+
+    def settle(start):
+        best = estimate(core(start, floors))
+        while np.linalg.slogdet(best[1])[1] - np.linalg.slogdet((new := estimate(core(*best)))[1])[1] > quality_rules.LEAST_FALL:
+            best = new
+        return best
+
+    return core, settle, floors
+
+
+def test_outliers_against_a_plain_estimate(spark):
+    """One source lies far from the norm of its language; some texts of each lie far from their source."""
+    chance, words = random.Random(8), words_of("abcdefghijk", 400)
+
+    def text(signs):
+        return " ".join(w + "#" * (chance.random() < signs) for w in prose(chance, words, 100).split())
+
+    texts = [text(0.02) for _ in range(120)] + [text(0.6) for _ in range(50)] + [text(0.6) + "$" * 3000, text(0.02) + "\nx" * 40]
+    sources = ["web"] * 120 + ["forum"] * 51 + ["web"]
+    docs = documents(spark, texts).drop("source").join(spark.createDataFrame(list(enumerate(sources)), "doc_id long, source string"), "doc_id")
+    got = {r.doc_id: r for r in quality_rules.apply_quality_rules(docs.union(docs.where("doc_id = 3"))).collect()}
+
+    rows = {i: (r.n_symbols / r.n_words, r.n_repeat_words / r.n_words, r.word_chars / r.n_words, r.n_dup_lines / r.n_words) for i, r in got.items()}
+    features = {i: np.array([a**0.5, b**0.5, np.log(c), np.log1p(100 * d)]) for i, (a, b, c, d) in rows.items()}
+    groups = {s: [i for i in [*got, 3] if sources[i] == s] for s in ("web", "forum")}
+    tables = {s: np.stack([features[i] for i in ids]) for s, ids in groups.items()}
+
+    def middle(x):
+        return np.sort(x, axis=0)[(len(x) + 1) // 2 - 1]
+
+    of_language = middle(np.concatenate([*tables.values()]))
+    cores = np.concatenate([plain_estimate(x)[0](of_language, plain_estimate(x)[2]) for x in tables.values()])
+    average = cores.mean(0), cores.T @ cores / len(cores)
+    for source, x in tables.items():
+        settle = plain_estimate(x, average)[1]
+        centre, covariance = min((settle(start) for start in (of_language, middle(x))), key=lambda e: np.linalg.slogdet(e[1])[1])
+        for i in groups[source]:
+            apart = features[i] - centre
+            assert got[i].distance == pytest.approx(apart @ np.linalg.solve(covariance, apart), rel=1e-6)
+    assert [i for i in sorted(got) if not got[i].kept] == [170, 171]
+
+
 @pytest.mark.parametrize("reach", [3, 10**7])
 def test_top_k_against_all_products(spark, reach):
     chance = random.Random(reach)
