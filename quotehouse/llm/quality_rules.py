@@ -78,8 +78,11 @@ def _features() -> dict[str, Column]:
 
 
 def _stored(table: DataFrame, path: str) -> DataFrame:
-    """Write a small table, so that Spark knows its size when it joins it."""
-    table.write.parquet(path)
+    """Write a small table in few files, so that Spark sees how small it is and broadcasts it.
+
+    Rows of one large source then stay where they are, instead of meeting in one task.
+    """
+    table.repartition(4).write.parquet(path)
     return table.sparkSession.read.parquet(path)
 
 
