@@ -21,7 +21,6 @@ from quotehouse.functions.payload import (
     payload_reason,
     top_level_keys,
 )
-from quotehouse.operators.joins import broadcast_if_small
 from quotehouse.sources.landing import current_objects, snapshot_landings, with_symbol
 
 # Reasons a date entry of an accepted payload is rejected, in the order they are tested.
@@ -271,25 +270,22 @@ def missing_snapshot_symbols(classified: DataFrame, tracked: DataFrame) -> DataF
     """Per snapshot day with objects and per distinct tracked symbol: the symbols without an
     accepted object there, ``missing`` when there is no object at all, else ``rejected``.
 
-    Snapshot days are bounded by the calendar, so their distinct list is brought to the driver
-    and each tracked symbol is expanded over it with ``explode``; no join forms the grid.
+    Snapshot days are bounded by the calendar, so their distinct list is brought to the driver. Each
+    symbol gathers its days in one row, and only the days it lacks become rows.
     """
     days = sorted(r[0] for r in classified.select("snapshot_date").distinct().collect())
-    grid = tracked.select("symbol").distinct().select(
-        F.explode(F.array(*[F.lit(d) for d in days]) if days else F.array().cast("array<date>")).alias("snapshot_date"),
-        "symbol",
-    )
-    status = classified.groupBy("snapshot_date", "symbol").agg(
-        F.max(F.col("accepted").cast("int")).alias("ok"), F.count(F.lit(1)).alias("n")
+    none = F.array().cast("array<date>")
+    every = F.array(*[F.lit(d) for d in days]) if days else none
+    found = classified.groupBy("symbol").agg(
+        F.collect_set("snapshot_date").alias("present"),
+        F.collect_set(F.when(F.col("accepted"), F.col("snapshot_date"))).alias("accepted"),
     )
-    return (
-        grid.join(status, ["snapshot_date", "symbol"], "left")
-        .where(F.coalesce(F.col("ok"), F.lit(0)) == 0)
-        .select(
-            "snapshot_date",
-            "symbol",
-            F.when(F.col("n").isNull(), F.lit("missing")).otherwise(F.lit("rejected")).alias("reason"),
-        )
+    symbols = tracked.select("symbol").distinct().join(found, "symbol", "left")
+    lacking = F.array_except(every, F.coalesce("accepted", none))
+    return symbols.select(F.explode(lacking).alias("snapshot_date"), "symbol", F.coalesce("present", none).alias("present")).select(
+        "snapshot_date",
+        "symbol",
+        F.when(F.array_contains("present", F.col("snapshot_date")), "rejected").otherwise("missing").alias("reason"),
     )
 
 

@@ -22,7 +22,6 @@ from quotehouse.functions.calendar import (
     date_of,
 )
 from quotehouse.functions.numeric import fits_money, to_money
-from quotehouse.operators.joins import broadcast_if_small
 
 WATERMARK = "watermark"
 MISSING_KEYS = "missing_keys"
@@ -49,17 +48,12 @@ def after_watermark(bars: DataFrame, mark: dt.date | None) -> DataFrame:
     return bars if mark is None else bars.where(F.col("sale_date") > F.lit(mark))
 
 
-def company_keys(companies: DataFrame) -> DataFrame:
-    """symbol -> company_id, broadcast after a size check."""
-    return broadcast_if_small(companies.select("symbol", "company_id"))
-
-
 def resolve_keys(bars: DataFrame, companies: DataFrame) -> DataFrame:
     """Bars whose date is a calendar day and whose symbol is a known company (exact match),
     with ``date_id`` and ``company_id``. Unresolved bars drop."""
     return (
         bars.where(date_in_calendar("sale_date"))
-        .join(company_keys(companies), "symbol")
+        .join(companies.select("symbol", "company_id"), "symbol")
         .withColumn("date_id", date_id_of("sale_date"))
     )
 
@@ -172,7 +166,7 @@ def raise_on_problems(problems: dict[str, int], what: str) -> None:
 
 def lookup_failures(bars: DataFrame, companies: DataFrame) -> DataFrame:
     """Clean bars that can not become facts: unknown symbol first, else a day outside the calendar."""
-    known = broadcast_if_small(companies.select("symbol").distinct().withColumn("_known", F.lit(True)))
+    known = companies.select("symbol").distinct().withColumn("_known", F.lit(True))
     return (
         bars.join(known, "symbol", "left")
         .select(

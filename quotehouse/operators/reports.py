@@ -25,7 +25,6 @@ from quotehouse.functions.calendar import (
     to_date_value,
 )
 from quotehouse.functions.numeric import exact_mean, exact_sum, volume_millions
-from quotehouse.operators.joins import broadcast_if_small
 
 DEFAULT_AS_OF = dt.date(2024, 3, 15)
 
@@ -34,11 +33,6 @@ def _date_id(day: dt.date) -> int:
     return (day - dt.date(2019, 12, 31)).days
 
 
-def companies_for_join(companies: DataFrame, *cols: str) -> DataFrame:
-    """The dimension columns a report needs, broadcast after a size check."""
-    return broadcast_if_small(companies.select("company_id", *cols))
-
-
 def fact_days(facts: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """Facts of calendar days (optionally between ``first`` and ``last``) with their ``date``.
 
@@ -51,9 +45,7 @@ def fact_days(facts: DataFrame, first: dt.date | None = None, last: dt.date | No
 
 def star(facts: DataFrame, companies: DataFrame, *company_cols: str, first=None, last=None) -> DataFrame:
     """Calendar-day facts with the chosen company attributes; unmatched facts drop."""
-    return fact_days(facts, first, last).join(
-        companies_for_join(companies, *company_cols), "company_id"
-    )
+    return fact_days(facts, first, last).join(companies.select("company_id", *company_cols), "company_id")
 
 
 def _month_bounds(as_of: dt.date) -> tuple[dt.date, dt.date]:
@@ -97,7 +89,7 @@ def monthly_performance_history(facts: DataFrame, companies: DataFrame) -> DataF
 
 def most_volatile(facts: DataFrame, companies: DataFrame) -> DataFrame:
     """Companies ranked by mean daily range over all facts (no calendar filter), with the largest."""
-    rows = facts.join(companies_for_join(companies, "symbol", "sector"), "company_id")
+    rows = facts.join(companies.select("company_id", "symbol", "sector"), "company_id")
     return (
         rows.groupBy("symbol", "sector")
         .agg(
@@ -208,7 +200,7 @@ def default_symbol_list(companies: DataFrame, n: int = 5) -> list[str]:
 def price_history(facts: DataFrame, companies: DataFrame, symbols: Sequence[str]) -> DataFrame:
     """Every calendar-day fact of the chosen symbols, by date then symbol; an empty choice is empty."""
     chosen = companies.where(F.col("symbol").isin(list(symbols))) if symbols else companies.limit(0)
-    rows = fact_days(facts).join(broadcast_if_small(chosen.select("company_id", "symbol")), "company_id")
+    rows = fact_days(facts).join(chosen.select("company_id", "symbol"), "company_id")
     return rows.select(
         "date", "symbol", "close_price", "volume", "price_change", "daily_range"
     ).orderBy("date", "symbol")
@@ -252,7 +244,7 @@ def approx_range_quantiles_by_sector(
     map-side; its rank error is at most ``n / accuracy``. The row count is exact.
     """
     rows = facts.where(F.col("daily_range").isNotNull()).join(
-        companies_for_join(companies, "sector"), "company_id"
+        companies.select("company_id", "sector"), "company_id"
     )
     q = F.percentile_approx(F.col("daily_range").cast("double"), [0.5, 0.95], accuracy)
     return (
@@ -289,7 +281,7 @@ def missing_trading_days(facts: DataFrame, companies: DataFrame) -> DataFrame:
         )
         .where(F.weekday("date") < 5)
     )
-    names = companies_for_join(companies, "symbol")
+    names = companies.select("company_id", "symbol")
     return gaps.join(names, "company_id", "left").select("company_id", "symbol", "date")
 
 

@@ -94,7 +94,7 @@ def catch_up_daily_snapshots(
     )
     companies = warehouse.companies()
     facts = warehouse.facts()
-    keyed = per_run.join(loading.company_keys(companies), "symbol", "left").withColumn(
+    keyed = per_run.join(companies.select("symbol", "company_id"), "symbol", "left").withColumn(
         "resolved", F.col("company_id").isNotNull() & date_in_calendar("sale_date")
     )
     all_fit = fits_money("open_price") & fits_money("high_price") & fits_money("low_price") & \

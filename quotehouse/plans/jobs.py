@@ -125,7 +125,7 @@ def plan_load(
         mark = loading.watermark_of(facts) if watermark is _UNKNOWN else watermark
     after = F.lit(True) if mark is None else F.col("sale_date") > F.lit(mark)
     looked_up = (
-        bars.join(loading.company_keys(companies), "symbol", "left")
+        bars.join(companies.select("symbol", "company_id"), "symbol", "left")
         .withColumn("after", after)
         .withColumn("resolved", F.col("company_id").isNotNull() & date_in_calendar("sale_date"))
     )
