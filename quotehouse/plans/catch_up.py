@@ -31,7 +31,7 @@ from quotehouse.operators.cleaning import BAR_COLUMNS, first_bar_per_day, valid_
 from quotehouse.operators.ingest import current_payloads, classify_payloads, parse_price_bars, restrict_to_universe
 from quotehouse.plans.jobs import RUN_COUNTS
 from quotehouse.sources import files
-from quotehouse.sources.landing import _dynamic_overwrite
+from quotehouse.sources.landing import land_snapshots
 from quotehouse.sources.staging import CSV_OPTIONS, processed_folder, write_processed_csv
 from quotehouse.sources.warehouse import FACTS, Warehouse
 
@@ -64,12 +64,9 @@ def catch_up_daily_snapshots(
     classify_payloads(objects).write.parquet(classified_path)
     classified = spark.read.parquet(classified_path)
 
-    # Land accepted payloads of all snapshots at once; each (day, symbol) partition is replaced.
+    # Land accepted payloads of all snapshots at once.
     accepted = classified.where("accepted").select("snapshot_date", "symbol", "body")
-    with _dynamic_overwrite(spark):
-        accepted.repartition("snapshot_date", "symbol").write.mode("overwrite").partitionBy(
-            "snapshot_date", "symbol"
-        ).parquet(landing_root)
+    land_snapshots(spark, accepted, landing_root)
 
     landed = accepted.select(
         F.concat(F.lit("raw/"), F.col("snapshot_date").cast("string"), F.lit("/"), F.col("symbol"), F.lit(".json")).alias("object_key"),

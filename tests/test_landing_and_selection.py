@@ -1,9 +1,12 @@
 """Landed payloads, failed lookups and the dashboard's figures against plain Python."""
 
 import datetime as dt
+import glob
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
+from pyspark.sql import functions as F
+
 from quotehouse.operators import loading
 from quotehouse.plans import datasets
 from quotehouse.sources import landing
@@ -33,6 +36,14 @@ def test_landing_again_replaces_only_the_symbols_supplied(spark, workdir):
     assert {r.body for r in landing.read_landed(spark, f"{workdir}/raw", "2024-04-02").collect()} == {"other day"}
 
 
+def test_landing_many_symbols_makes_few_folders(spark, workdir):
+    rows = spark.range(400).select(F.lit(FIRST).alias("snapshot_date"), F.concat(F.lit("S"), "id").alias("symbol"), F.lit("{}").alias("body"))
+    landing.land_snapshots(spark, rows, f"{workdir}/raw")
+    landing.land_snapshots(spark, rows.limit(1).withColumn("body", F.lit("new")), f"{workdir}/raw")
+    assert sorted(r.body for r in landing.read_landed(spark, f"{workdir}/raw", FIRST).collect()) == ["new", *["{}"] * 399]
+    assert len(glob.glob(f"{workdir}/raw/*/*/")) <= landing.SYMBOL_GROUPS
+
+
 def test_lookup_failures(spark):
     bars = [("AB", FIRST), ("AB", LAST), ("AB", FIRST - dt.timedelta(days=1)), ("ab", FIRST), ("ZZ", LAST + dt.timedelta(days=1)), (None, FIRST)]
     companies = spark.createDataFrame([("AB", 1), ("CD", 2)], "symbol string, company_id long")
