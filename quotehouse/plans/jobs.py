@@ -177,7 +177,7 @@ def commit_load(plan: LoadPlan, label: str | None = None, loaded_at: dt.datetime
     if not plan.audit.get("rows_loaded"):
         return wh.spark.createDataFrame([], FACT_SCHEMA)
     label = label or f"{_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    rows = loading.to_fact_rows(plan.keyed, loaded_at or _now())
+    rows = loading.with_free_ids(loading.to_fact_rows(plan.keyed, loaded_at or _now()), wh.facts())
     wh.commit(FACTS, rows, label, sort_by=("date_id", "company_id"), known_nonempty=True)
     return wh.read_batch(FACTS, label, FACT_SCHEMA)
 

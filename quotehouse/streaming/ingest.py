@@ -137,7 +137,7 @@ def ingest_batch(warehouse: Warehouse, seen: SeenKeys, batch: DataFrame, epoch:
         _, staged = warehouse.stage(new, label)
         loading.raise_on_problems(loading.batch_problems(staged, facts), f"stream batch {epoch}")
         rows = loading.to_fact_rows(staged, loaded_at or dt.datetime.now(dt.timezone.utc))
-        warehouse.commit(FACTS, rows, label, sort_by=("date_id", "company_id"))
+        warehouse.commit(FACTS, loading.with_free_ids(rows, facts), label, sort_by=("date_id", "company_id"))
     seen.publish(epoch, landed, staging)
 
 
