@@ -4,11 +4,14 @@ import datetime as dt
 import json
 from decimal import ROUND_HALF_UP, Decimal
 
+from payload_builders import COMPANY_SCHEMA, LANDING_SCHEMA, WORKED_COMPANIES, bar, landing_rows, series_body
 from pyspark.sql import functions as F
 
+from quotehouse.operators.cleaning import clean_prices
 from quotehouse.operators.dimensions import number_rows
 from quotehouse.plans import catch_up, datasets, jobs, upkeep
-from quotehouse.sources.warehouse import Warehouse
+from quotehouse.sources.warehouse import FACT_COLUMNS, Warehouse
+from quotehouse.streaming import ingest
 
 PRICES = ("open_price", "high_price", "low_price", "close_price")
 FIRST, LAST, ANCHOR = dt.date(2020, 1, 1), dt.date(2030, 12, 31), dt.date(2019, 12, 31)
@@ -139,3 +142,22 @@ def test_numbers_have_no_gaps(spark):
     rows = spark.range(3000).select(F.concat(F.lit("S"), "id").alias("symbol"))
     assert sorted(r.n for r in number_rows(rows, "symbol", "n", 5).collect()) == list(range(5, 3005))
     assert number_rows(rows.limit(0), "symbol", "n", 5).count() == 0
+
+
+def test_row_ids_that_other_facts_have_are_passed_over(spark, workdir):
+    bars = {"2024-04-01": bar("1", "2", "1", "2", "10"), "2024-04-02": bar("2", "3", "2", "3", "10")}
+    landings = spark.createDataFrame(landing_rows([("AAA", series_body(bars)), ("BBB", series_body(bars))]), LANDING_SCHEMA)
+    companies = spark.createDataFrame([WORKED_COMPANIES[0], (1 << 33, *WORKED_COMPANIES[1][1:])], COMPANY_SCHEMA)
+    day = (dt.date(2024, 4, 1) - ANCHOR).days
+    taken = spark.range(1).select(F.lit((day << 32) + 1).alias("price_id"), F.lit(9).alias("date_id"), F.lit(7).alias("company_id"))
+    facts = taken.select("*", *[F.lit(None).alias(c) for c in FACT_COLUMNS[3:]])
+
+    def stream(wh):
+        ingest.ingest_batch(wh, ingest.SeenKeys(spark, f"{wh.root}/seen"), landings, 0)
+
+    for i, load in enumerate([stream, lambda wh: upkeep.merge_landed_prices(wh, landings), lambda wh: jobs.load_bars(wh, clean_prices(landings))]):
+        wh = Warehouse(spark, f"{workdir}/{i}", base_facts=facts, base_companies=companies)
+        load(wh)
+        rows = wh.facts().collect()
+        assert len({r.price_id for r in rows}) == len({(r.date_id, r.company_id) for r in rows}) == len(rows) == 5
+        assert ((day + 1) << 32) + 1 in {r.price_id for r in rows}  # free ids are made from the key
