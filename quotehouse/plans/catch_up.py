@@ -97,10 +97,6 @@ def catch_up_daily_snapshots(
     all_fit = fits_money("open_price") & fits_money("high_price") & fits_money("low_price") & \
         fits_money("close_price") & fits_money("price_change") & fits_money("daily_range")
     keyed = keyed.withColumn("date_id", date_id_of("sale_date")).withColumn("fit", all_fit)
-    taken = facts.select("price_id").where(F.col("price_id") >= loading.PRICE_ID_SHIFT)
-    keyed = keyed.withColumn("price_id", loading.price_id("date_id", "company_id")).join(
-        taken.withColumn("clash", F.lit(True)), "price_id", "left"
-    ).withColumn("fit", F.col("fit") & F.col("clash").isNull()).drop("clash")
     keyed_path = f"{work}/keyed-{run_id}"
     keyed.write.parquet(keyed_path)
     keyed = spark.read.parquet(keyed_path)
@@ -141,7 +137,7 @@ def catch_up_daily_snapshots(
         elif not parsed_ok.get(day):
             errors[day] = f"snapshot {day}: not one bar parses"
         elif misfit is not None and (mark is None or misfit > mark):
-            errors[day] = f"snapshot {day}: a value does not fit DECIMAL(10,2) or a row id is taken"
+            errors[day] = f"snapshot {day}: a value does not fit DECIMAL(10,2)"
         elif newest is not None:
             mark = newest if mark is None else max(mark, newest)
     if not days:
@@ -164,7 +160,7 @@ def catch_up_daily_snapshots(
     }
     if any(r["rows_loaded"] for r in counts.values()):
         loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        fact_rows = loading.to_fact_rows(judged.where(loads), loaded_at)
+        fact_rows = loading.with_free_ids(loading.to_fact_rows(judged.where(loads), loaded_at), facts)
         warehouse.commit(FACTS, fact_rows, f"catch-up-{run_id}", sort_by=("date_id", "company_id"), known_nonempty=True)
     for day in days:
         found = {c: counts[day][c] if day in counts else 0 for c in RUN_COUNTS}
