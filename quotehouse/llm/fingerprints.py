@@ -113,7 +113,7 @@ def _across_groups(long: DataFrame, groups: DataFrame) -> DataFrame:
 
     A list that is one group by now is dropped. Members of its largest group meet only the others.
     """
-    named = long.join(groups, "id", "left").select("node", "id", "print", F.coalesce("component", "id").alias("component"))
+    named = long.join(groups.hint("merge"), "id", "left").select("node", "id", "print", F.coalesce("component", "id").alias("component"))
     counts = named.groupBy("node", "component").agg(F.count("*").alias("n")).groupBy("node")
     counts = counts.agg(F.sum("n").alias("size"), F.max("n").alias("most"), F.max_by("component", F.struct("n", "component")).alias("main"))
     half = LIST_SIZE / 2
@@ -150,7 +150,7 @@ def near_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     lists = _lists(distinct)
     sizes = lists.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-    lists.join(sizes, "node").write.parquet(f"{folder}/lists")
+    lists.join(sizes.hint("merge"), "node").write.parquet(f"{folder}/lists")
     lists = spark.read.parquet(f"{folder}/lists")
     short = lists.where(F.col("size") <= LIST_SIZE).select("node", "id", "print", F.col("id").alias("component"))
     long = lists.where(F.col("size") > LIST_SIZE)
@@ -158,7 +158,7 @@ def near_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text",
     if not long.isEmpty():
         more = _links(_across_groups(long, groups), distance)
         groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
-    return _named(rows, distinct.join(groups, "id", "left").select("print", "copies", F.coalesce("component", "id").alias("component")), key)
+    return _named(rows, distinct.join(groups.hint("merge"), "id", "left").select("print", "copies", F.coalesce("component", "id").alias("component")), key)
 
 
 def _named(rows: DataFrame, components: DataFrame, key: str) -> DataFrame:
