@@ -127,6 +127,17 @@ def test_language_id(spark):
     assert language_id.fit(documents(spark, [])).languages == []
 
 
+def test_languages_are_learned_from_every_text(spark):
+    # Only the last of many texts has the letters y and z.
+    docs = documents(spark, ["abc abd"] * 5000 + ["yzy zyz " * 9], ["ab"] * 5001)
+    profiles = language_id.fit(docs)
+    ends = [language_id.fit(docs.where(part)).prototypes[0] for part in ("doc_id < 5000", "doc_id = 5000")]
+    together = 5000 * ends[0] + ends[1]
+    assert abs(profiles.prototypes[0] @ together / np.linalg.norm(together) - 1) < 1e-5
+    likeness = language_id.typical_likeness(docs.where("doc_id < 5000"), profiles)
+    assert likeness == {"ab": pytest.approx(1, abs=0.2)}
+
+
 def test_texts_of_unknown_languages_go(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").where("n_chars > 300")
     for left_out in ("fr", "en"):
