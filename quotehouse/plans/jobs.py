@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quotehouse.functions.calendar import CALENDAR_DAYS, date_in_calendar, to_date_value
+from quotehouse.functions.calendar import CALENDAR_DAYS, date_id_of, date_in_calendar, to_date_value
 from quotehouse.operators import loading
 from quotehouse.operators.cleaning import clean_bars
 from quotehouse.operators.dimensions import build_dim_date, company_violations, new_companies
@@ -128,31 +128,25 @@ def plan_load(
         bars.join(companies.select("symbol", "company_id"), "symbol", "left")
         .withColumn("after", after)
         .withColumn("resolved", F.col("company_id").isNotNull() & date_in_calendar("sale_date"))
+        .withColumn("date_id", date_id_of("sale_date"))
     )
+    loads = F.col("after") & F.col("resolved")
+    if mode == loading.MISSING_KEYS:
+        stored = facts.select("date_id", "company_id").distinct().withColumn("stored", F.lit(True))
+        looked_up = looked_up.join(stored, ["date_id", "company_id"], "left")
+        loads &= F.col("stored").isNull()
     obs = Observation("candidates")
-    observed = looked_up.observe(
+    observed = looked_up.withColumn("loads", loads).observe(
         obs,
         F.count(F.lit(1)).alias("available"),
         F.count_if("after").alias("after"),
         F.count_if(F.col("after") & ~F.col("resolved")).alias("unresolved"),
-        F.count_if(F.col("after") & F.col("resolved")).alias("loaded"),
-        F.max(F.when(F.col("after") & F.col("resolved"), F.col("sale_date"))).alias("latest"),
+        F.count_if("loads").alias("loaded"),
+        F.max(F.when(F.col("loads"), F.col("sale_date"))).alias("latest"),
     )
-    _, staged = warehouse.stage(observed.where("after"), "candidates")
+    _, keyed = warehouse.stage(observed.where("loads"), "candidates")
     counts = obs.get
-    keyed = staged.where("resolved").withColumn(
-        "date_id", F.datediff("sale_date", F.lit(dt.date(2019, 12, 31))).cast("int")
-    )
     loaded, latest = int(counts["loaded"] or 0), counts["latest"]
-    if mode == loading.MISSING_KEYS and loaded:
-        bounds = keyed.agg(F.min("date_id"), F.max("date_id")).first()
-        nearby = facts.where(F.col("date_id").between(int(bounds[0]), int(bounds[1])))
-        obs2 = Observation("missing")
-        missing = loading.without_stored_keys(keyed, nearby).observe(
-            obs2, F.count(F.lit(1)).alias("n"), F.max("sale_date").alias("latest")
-        )
-        _, keyed = warehouse.stage(missing, "missing")
-        loaded, latest = int(obs2.get["n"] or 0), obs2.get["latest"]
     if loaded:
         loading.raise_on_problems(loading.batch_problems(keyed, facts), "fact batch")
     audit = {
