@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
-from quotehouse.llm.components import connected_components
+from quotehouse.llm.components import connected_components, joining_links
 from quotehouse.llm.text_batches import by_node, map_texts
 from quotehouse.session import new_run_folder
 
@@ -61,30 +61,13 @@ def near(one: np.uint64, others: np.ndarray, distance: int) -> np.ndarray:
     return found[np.bitwise_count(differing[found]) <= distance]
 
 
-def joining_links(prints: np.ndarray, groups: np.ndarray, distance: int) -> list[tuple[int, int]]:
-    """Links (i, j) that join all groups with near members; each member meets only those not yet reached."""
-    left, links = np.arange(len(prints)), []
-    while len(left):
-        reached = groups[left] == groups[left[0]]
-        queue, left = left[reached].tolist(), left[~reached]
-        while queue and len(left):
-            one = queue.pop()
-            hits = left[near(prints[one], prints[left], distance)]
-            if len(hits):
-                links += [(one, other) for other in hits.tolist()]
-                reached = np.isin(groups[left], groups[hits])
-                queue += left[reached].tolist()
-                left = left[~reached]
-    return links
-
-
 def _links(rows: DataFrame, distance: int) -> DataFrame:
-    """Links (a, b) within the lists of (node, id, print, component)."""
+    """Pairs (a, b) that join what is linked within the lists of (node, id, print, component)."""
 
     def make(node: pa.RecordBatch) -> pa.RecordBatch:
         ids = node.column("id").to_numpy()
         prints = node.column("print").to_numpy().view(np.uint64)
-        found = joining_links(prints, node.column("component").to_numpy(), distance) if len(ids) > 1 else []
+        found = joining_links(node.column("component").to_numpy(), lambda one, others: others[near(prints[one], prints[others], distance)])
         ends = np.array(found, np.int64).reshape(-1, 2)
         return pa.RecordBatch.from_arrays([pa.array(ids[ends[:, 0]]), pa.array(ids[ends[:, 1]])], names=["a", "b"])
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotehouse.llm.components import connected_components
+from quotehouse.llm.components import Near, connected_components, joining_links
 from quotehouse.llm.text_batches import by_node, hashed_words, map_texts, mix
 from quotehouse.session import new_run_folder
 
@@ -33,6 +33,7 @@ FORKS = 3  # ways that a crowd branches at once, so that similar sets hardly eve
 FORK_LEVELS = 4
 COPIES = 12  # crowds whose rows need no more copies than this are compared in blocks at once
 FILTER_WORDS = 1 << 20  # 64-bit words of the filter that keeps rows without a use out of shuffles
+MARKS = 1 << 20  # places of the table in which a set's shingles are marked
 
 _A = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _B = mix(np.arange(1001, TOKENS + 1001, dtype=np.uint64)).astype(np.uint32)
@@ -171,55 +172,74 @@ def _across_groups(crowds: DataFrame, rows: DataFrame, folder: str) -> DataFrame
     return None if leaves.isEmpty() else leaves
 
 
-def _likely_pairs(rows: pa.RecordBatch, low: float) -> list[tuple[float, int, int]]:
-    """Pairs of a node's rows whose sketches agree enough, the most alike first.
+def _likely(node: pa.RecordBatch, low: float) -> Near:
+    """Finds the rows of a node whose sketches agree enough with that of one row.
 
     A pair that also shares the leaf of an earlier tree is left to that one.
     """
-    marks = np.frombuffer(b"".join(rows.column("brief").to_pylist()), np.uint8).reshape(-1, TOKENS)
-    met = np.stack(rows.column("leaves").to_numpy(zero_copy_only=False))[:, : max(0, rows.column("tree").to_numpy().max())]
-    found = []
-    for i in range(len(marks) - 1):
-        share = (np.count_nonzero(marks[i + 1 :] == marks[i], axis=1) / TOKENS - 1 / 256) / (1 - 1 / 256)
-        near = np.flatnonzero(share >= low)
-        if len(near):
-            near = near[~((met[i + 1 + near] == met[i]) & (met[i] != 0)).any(axis=1)]
-            found += [(-share[j], i, i + 1 + j) for j in near.tolist()]
-    return sorted(found)
+    marks = np.frombuffer(b"".join(node.column("brief").to_pylist()), np.uint8).reshape(-1, TOKENS)
+    met = np.stack(node.column("leaves").to_numpy(zero_copy_only=False))[:, : max(0, node.column("tree").to_numpy().max())]
+
+    def near(one: int, others: np.ndarray) -> np.ndarray:
+        share = (np.count_nonzero(marks[others] == marks[one], axis=1) / TOKENS - 1 / 256) / (1 - 1 / 256)
+        found = others[share >= low]
+        return found[~((met[found] == met[one]) & (met[one] != 0)).any(axis=1)] if len(found) else found
+
+    return near
+
+
+def _linked(sets: np.ndarray, percent: int) -> Near:
+    """Finds the sets that share at least ``percent`` of their union with one set.
+
+    Marks in a table give the number of common shingles or a little more. Few pairs without a link
+    get past that, so hardly any sets are merged in vain.
+    """
+    sizes = np.array([len(s) for s in sets])
+    slots = [s & (MARKS - 1) for s in sets]
+    table = np.zeros(MARKS, bool)
+
+    def enough(common: int | np.ndarray, total: int | np.ndarray) -> bool | np.ndarray:
+        return 100 * common >= percent * (total - common)
+
+    def confirmed(one: int, other: int) -> bool:
+        total = int(sizes[one] + sizes[other])
+        if not enough(np.count_nonzero(table[slots[other]]), total):
+            return False
+        return enough(total - len(np.unique(np.concatenate([sets[one], sets[other]]))), total)
+
+    def near(one: int, others: np.ndarray) -> np.ndarray:
+        others = others[enough(np.minimum(sizes[others], sizes[one]), sizes[others] + sizes[one])]
+        table[slots[one]] = True
+        found = [other for other in others.tolist() if confirmed(one, other)]
+        table[slots[one]] = False
+        return np.array(found, np.int64)
+
+    return near
 
 
 def _candidates(rows: DataFrame, low: float) -> DataFrame:
-    """(node, id) of the classes that have a likely partner in the node."""
+    """(node, id) of the classes that have a likely partner in another group of the node."""
 
     def make(node: pa.RecordBatch) -> pa.RecordBatch:
-        some = sorted({i for _, *pair in _likely_pairs(node, low) for i in pair})
-        return node.select(["node", "id"]).take(pa.array(some, pa.int64()))
+        near, groups = _likely(node, low), node.column("component").to_numpy()
+        some = np.zeros(len(groups), bool)
+        for i in range(len(groups) - 1):
+            found = near(i, i + 1 + np.flatnonzero(groups[i + 1 :] != groups[i]))
+            if len(found):
+                some[i] = some[found] = True
+        return node.select(["node", "id"]).take(pa.array(np.flatnonzero(some)))
 
     return by_node(rows, make, "node long, id long")
 
 
 def _links(rows: DataFrame, low: float, percent: int) -> DataFrame:
-    """Links (a, b) within nodes, confirmed on full sets; those between ends already joined are left out."""
+    """Pairs (a, b) that join the groups of a node, by links confirmed on full sets."""
 
     def make(node: pa.RecordBatch) -> pa.RecordBatch:
-        ids, sets = node.column("id").to_pylist(), node.column("set").to_numpy(zero_copy_only=False)
-        group = list(range(len(ids)))
-
-        def root(i: int) -> int:
-            while group[i] != i:
-                group[i] = i = group[group[i]]
-            return i
-
-        found = []
-        for _, i, j in _likely_pairs(node, low):
-            a, b = root(i), root(j)
-            if a != b:
-                total = len(sets[i]) + len(sets[j])
-                common = total - len(np.unique(np.concatenate([sets[i], sets[j]])))
-                if 100 * common >= percent * (total - common):
-                    group[a] = b
-                    found.append((ids[i], ids[j]))
-        return pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+        likely, linked = _likely(node, low), _linked(node.column("set").to_numpy(zero_copy_only=False), percent)
+        found = joining_links(node.column("component").to_numpy(), lambda one, others: linked(one, likely(one, others)))
+        ids, ends = node.column("id").to_numpy(), np.array(found, np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([pa.array(ids[ends[:, 0]]), pa.array(ids[ends[:, 1]])], names=["a", "b"])
 
     return by_node(rows, make, "a long, b long")
 
@@ -269,20 +289,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         _candidates(marked, low).write.parquet(f"{folder}/{name}/candidates")
         candidates = spark.read.parquet(f"{folder}/{name}/candidates")
         sets = _full_sets(docs, candidates.select("id").distinct(), key, text, words)
-        _links(marked.join(candidates, ["node", "id"]).join(sets, "id"), low, percent).write.parquet(f"{folder}/{name}/links")
-        return spark.read.parquet(f"{folder}/{name}/links")
+        return _links(marked.join(candidates, ["node", "id"]).join(sets, "id"), low, percent)
 
     leaves, crowds = _leaves(classes, rows, trees, f"{folder}/levels")
     own = F.map_from_entries(F.collect_list(F.when(F.col("tree") >= 0, F.struct("tree", "node"))))
     met = leaves.groupBy("id").agg(own.alias("own"))
     met = met.select("id", F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.coalesce(F.try_element_at("own", t), F.lit(0))).alias("leaves"))
-    groups = connected_components(linked(leaves.join(met.join(briefs, "id"), "id"), "nodes"))
+    marked = leaves.withColumn("component", F.col("id")).join(met.join(briefs, "id"), "id")
+    groups = connected_components(linked(marked, "nodes"))
     if crowds is not None:
         named = crowds.join(groups, "id", "left").select("node", "id", F.coalesce("component", "id").alias("component"))
         across = _across_groups(named, rows, f"{folder}/levels")
         if across is not None:
-            # Members of one group count as met, so that only pairs across groups are compared.
-            marked = across.select(F.lit(1).alias("tree"), "node", "id", F.array("component").alias("leaves")).join(briefs, "id")
+            none = F.array().cast("array<bigint>")
+            marked = across.select(F.lit(0).alias("tree"), "node", "id", "component", none.alias("leaves")).join(briefs, "id")
             more = linked(marked, "crowds")
             groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 

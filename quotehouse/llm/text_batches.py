@@ -68,6 +68,10 @@ def map_texts(
 def by_node(rows: DataFrame, make: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Apply ``make`` to the rows of each node, of which a task holds one batch at a time."""
 
+    def made(node):
+        found = make(node)
+        return [found] if found.num_rows else []
+
     def run(batches):
         rest = None
         for batch in batches:
@@ -75,10 +79,10 @@ def by_node(rows: DataFrame, make: Callable[[pa.RecordBatch], pa.RecordBatch], s
             nodes = rest.column("node").to_numpy()
             cuts = [0, *(np.flatnonzero(nodes[1:] != nodes[:-1]) + 1).tolist()]
             for a, b in zip(cuts, cuts[1:]):
-                yield make(rest.slice(a, b - a))
+                yield from made(rest.slice(a, b - a))
             rest = rest.slice(cuts[-1])
         if rest is not None and rest.num_rows:
-            yield make(rest)
+            yield from made(rest)
 
     return rows.repartition("node").sortWithinPartitions("node").mapInArrow(run, schema)
 

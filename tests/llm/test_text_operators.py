@@ -17,7 +17,7 @@ from text_builders import documents, prose, words_of
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from quotehouse.llm import chat_format, language_id, license_scan, mixing, near_duplicates, quality_model, quality_rules, sentence_pieces, token_files, top_k
+from quotehouse.llm import chat_format, components, language_id, license_scan, mixing, near_duplicates, quality_model, quality_rules, sentence_pieces, token_files, top_k
 
 BITS = [" ", "  ", "\n", "\t", "a", "The", "then,", "É", "é", "İ", "▁", "字", "😀", "don't", "<s>", "<|endoftext|>", "x.", "12"]
 
@@ -95,6 +95,39 @@ def test_near_duplicates_in_a_large_group(spark):
     assert [r.doc_id for r in got.where("component != 0").collect()] == []
 
 
+def test_near_duplicates_join_known_groups_once(spark):
+    chance, words = random.Random(7), words_of("abcdefgh")
+    page = prose(chance, words, 80)
+    docs = documents(spark, [f"{page} end{i}" for i in range(40)])
+    sets = near_duplicates._full_sets(docs, docs.select(F.col("doc_id").alias("id")), "doc_id", "text", 5)
+    rows = near_duplicates.sketches(docs, "doc_id", "text", 5).select("id", "brief").join(sets, "id")
+    none = F.array().cast("array<bigint>").alias("leaves")
+    node = rows.select("*", F.lit(1).cast("long").alias("node"), F.lit(0).alias("tree"), none, (F.col("id") % 2).alias("component"))
+    assert near_duplicates._links(node, 0.6, 80).count() == 1
+
+
+def test_sets_are_linked_exactly_whatever_the_marks_say(monkeypatch):
+    chance = np.random.default_rng(3)
+    base = chance.integers(-(1 << 62), 1 << 62, 60)
+    sets = [np.unique(np.concatenate([base[chance.random(60) < 0.9], base[:1] + i % 7 + 1])) for i in range(60)]
+    for marks in (8, 1 << 20):  # with few marks, most pairs seem to share all
+        monkeypatch.setattr(near_duplicates, "MARKS", marks)
+        near = near_duplicates._linked(sets, 85)
+        for i, one in enumerate(sets):
+            want = [j for j, other in enumerate(sets) if 100 * len(np.intersect1d(one, other)) >= 85 * len(np.union1d(one, other))]
+            assert near(i, np.arange(60)).tolist() == want
+            assert 0 < len(want) < 60
+
+
+def test_components_of_chains_and_stars(spark):
+    chain = [(i, i + 1) for i in range(100, 140)]
+    star = [(7, i) for i in range(20, 40)]
+    links = spark.createDataFrame([*chain, *star, (3, 3), (5, 20), (20, 5)], "a long, b long")
+    got = sorted(map(tuple, components.connected_components(links).collect()))
+    assert got == sorted([(i, 100) for i in range(100, 141)] + [(i, 5) for i in (5, 7, *range(20, 40))])
+    assert components.connected_components(links.limit(0)).count() == 0
+
+
 def test_quality_model(spark):
     chance, words = random.Random(2), words_of("abcdefgh")
     good = [prose(chance, words, 60) for _ in range(120)]
